@@ -15,7 +15,7 @@ from tidewater.operators import density_peaks as dp
 from tidewater.operators.density_peaks import AUTO, LOCAL, DensityPeaks
 from tidewater.operators.grid import HALF_NEIGHBOURHOOD, neighbour_join, with_cell
 from tidewater.functions.columns import euclid
-from tidewater.session import output_dir, read_table
+from tidewater.session import new_output_path, output_dir, read_table
 from tidewater.sources.cluster_runs import write_cluster_run, write_label_files
 from tidewater.sources.coordinates import (
     all_points,
@@ -72,8 +72,8 @@ def parse_delimited_points_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, rejected: DataFrame, name: str) -> str:
-    path = os.path.join(output_dir(spark), "quarantine", name)
-    rejected.write.mode("append").parquet(path)
+    path = new_output_path(spark, f"quarantine/{name}")
+    rejected.write.mode("errorifexists").parquet(path)
     return path
 
 

@@ -86,3 +86,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``folder``."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def new_output_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder path under the output folder for one run of job ``name``.
+
+    Each run writes to its own folder, so no run overwrites or removes what
+    another wrote.
+    """
+    import time
+
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return os.path.join(output_dir(spark), name, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
