@@ -213,3 +213,165 @@ def pairwise_distances_within(spark: SparkSession, folder: str, radius: float =
     """All pairs of points of the same file within ``radius``."""
     points = _grouped(all_points(_lines(spark, folder)))
     return _ungroup(pairs_within(points, radius))
+
+
+# ------------------------------------------------------------------ reference SQL
+# All-pairs statement of the clustering rules, in plain SQL over the table
+# ``coordinate_lines`` (DuckDB dialect). It shares no code or plan with the
+# grid jobs above, so tests compare the two.
+COORDINATE_CSV_POINTS_SQL = r"""
+WITH csv_lines AS (
+    SELECT file_name, line_no, string_split(line, ',') AS f
+    FROM coordinate_lines
+    WHERE file_name LIKE '%.csv' AND NOT coalesce(contains(line, 'longitude'), false)
+), csv_values AS (
+    SELECT file_name, line_no, f[3] AS xs, f[4] AS ys FROM csv_lines
+), csv_ok AS (
+    SELECT file_name, line_no, CAST(xs AS DOUBLE) AS x, CAST(ys AS DOUBLE) AS y
+    FROM csv_values
+    WHERE regexp_full_match(xs, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+      AND regexp_full_match(ys, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+)
+SELECT file_name, CAST(line_no AS INTEGER) AS line_no,
+       CAST(row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS BIGINT) AS id, x, y
+FROM csv_ok
+"""
+
+ALL_PAIRS_DECISION_GRAPH_SQL = r"""
+WITH points AS (""" + COORDINATE_CSV_POINTS_SQL + r"""),
+sizes AS (
+    SELECT file_name, count(*) AS n, CAST(floor(30 * count(*) / 100) AS BIGINT) AS m FROM points GROUP BY 1
+), pairs AS (
+    SELECT a.file_name, a.id AS i, b.id AS j,
+           sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS d
+    FROM points a JOIN points b ON a.file_name = b.file_name AND a.id <> b.id
+), nonzero AS (
+    SELECT file_name, d, row_number() OVER (PARTITION BY file_name ORDER BY d) AS r
+    FROM pairs WHERE i < j AND d > 0
+), nonzero_stats AS (
+    SELECT file_name, count(*) AS pairs, max(d) AS largest FROM nonzero GROUP BY 1
+), cutoffs AS (
+    SELECT s.file_name, s.n, s.m, coalesce(z.pairs, 0) AS pairs,
+           CASE WHEN s.m = 0 OR coalesce(z.pairs, 0) = 0 THEN NULL
+                WHEN z.pairs < s.m THEN z.largest
+                ELSE (SELECT d FROM nonzero q WHERE q.file_name = s.file_name AND q.r = s.m) END AS dc
+    FROM sizes s LEFT JOIN nonzero_stats z USING (file_name)
+), diameters AS (
+    SELECT p.file_name, coalesce(max(q.d), 0) AS dmax
+    FROM points p LEFT JOIN pairs q ON q.file_name = p.file_name GROUP BY 1
+), densities AS (
+    SELECT p.file_name, p.id,
+           coalesce(sum(CAST(floor(exp(-((q.d / c.dc) * (q.d / c.dc))) * 1000000000 + 0.5) AS BIGINT)), 0)
+               AS rho_units
+    FROM points p JOIN cutoffs c ON c.file_name = p.file_name AND c.dc IS NOT NULL
+    LEFT JOIN pairs q ON q.file_name = p.file_name AND q.i = p.id
+    GROUP BY 1, 2
+), normed AS (
+    SELECT *, max(rho_units) OVER (PARTITION BY file_name) AS max_units FROM densities
+), parents AS (
+    SELECT file_name, i AS id, j AS parent_id, d AS delta FROM (
+        SELECT q.file_name, q.i, q.j, q.d,
+               row_number() OVER (PARTITION BY q.file_name, q.i ORDER BY q.d, q.j DESC) AS r
+        FROM pairs q
+        JOIN normed a ON a.file_name = q.file_name AND a.id = q.i
+        JOIN normed b ON b.file_name = q.file_name AND b.id = q.j
+        WHERE b.rho_units > a.rho_units
+    ) WHERE r = 1
+), graph AS (
+    SELECT n.file_name, n.id, CAST(n.rho_units AS DOUBLE) / 1000000000 AS rho,
+           CASE WHEN n.max_units > 0 THEN CAST(n.rho_units AS DOUBLE) / CAST(n.max_units AS DOUBLE) END AS rho_norm,
+           coalesce(p.delta, dm.dmax) AS delta, p.parent_id, dm.dmax
+    FROM normed n LEFT JOIN parents p USING (file_name, id) JOIN diameters dm USING (file_name)
+), scored AS (
+    SELECT *, (delta / dmax) * rho_norm AS gamma FROM graph
+), ranked AS (
+    SELECT *, CAST(dense_rank() OVER (PARTITION BY file_name ORDER BY gamma DESC) AS INTEGER) AS rank FROM scored
+)
+"""
+
+CUTOFF_DISTANCE_SQL = ALL_PAIRS_DECISION_GRAPH_SQL + r"""
+SELECT file_name, n, m, pairs, dc, CASE WHEN dc IS NULL THEN 'no_cutoff' END AS error FROM cutoffs
+"""
+
+LOCAL_DENSITY_SQL = ALL_PAIRS_DECISION_GRAPH_SQL + r"""
+SELECT file_name, id, rho, rho_norm FROM graph
+"""
+
+NEAREST_DENSER_SQL = ALL_PAIRS_DECISION_GRAPH_SQL + r"""
+SELECT file_name, id, parent_id, delta FROM graph
+"""
+
+DECISION_GRAPH_SQL = ALL_PAIRS_DECISION_GRAPH_SQL + r"""
+SELECT file_name, id, rho, delta, parent_id, gamma, rank FROM ranked
+"""
+
+CLUSTER_COUNT_CTES_SQL = ALL_PAIRS_DECISION_GRAPH_SQL + r""", distinct_scores AS (
+    SELECT file_name, gamma,
+           row_number() OVER (PARTITION BY file_name ORDER BY gamma DESC) - 1 AS i,
+           count(*) OVER (PARTITION BY file_name) AS total
+    FROM (SELECT DISTINCT file_name, gamma FROM scored)
+), gaps AS (
+    SELECT *, CASE WHEN i = total - 1 THEN 0
+                   ELSE gamma - lead(gamma) OVER (PARTITION BY file_name ORDER BY i) END AS s
+    FROM distinct_scores
+), ratios AS (
+    SELECT *, CASE WHEN i = total - 1 OR lead(s) OVER (PARTITION BY file_name ORDER BY i) = 0 THEN 0
+                   ELSE s / lead(s) OVER (PARTITION BY file_name ORDER BY i) END AS r
+    FROM gaps
+), peaks AS (
+    SELECT *, lag(r) OVER (PARTITION BY file_name ORDER BY i) AS r_prev,
+              lead(r) OVER (PARTITION BY file_name ORDER BY i) AS r_next
+    FROM ratios
+), counts AS (
+    SELECT file_name,
+           CAST(coalesce(min(i) FILTER (WHERE i > 0 AND i < total - 1 AND r > r_prev AND r > r_next) + 2, 2)
+                AS INTEGER) AS k,
+           CAST(max(total) AS BIGINT) AS distinct_scores
+    FROM peaks GROUP BY 1
+), centres AS (
+    SELECT g.file_name, g.id, g.rank AS cluster, g.gamma
+    FROM ranked g JOIN counts c USING (file_name) WHERE g.rank <= c.k
+), chains AS (
+    WITH RECURSIVE walk(file_name, id, cur, steps) AS (
+        SELECT file_name, id, id, 0 FROM ranked
+        UNION ALL
+        SELECT w.file_name, w.id, g.parent_id, w.steps + 1
+        FROM walk w JOIN ranked g ON g.file_name = w.file_name AND g.id = w.cur
+        WHERE NOT EXISTS (SELECT 1 FROM centres c WHERE c.file_name = w.file_name AND c.id = w.cur)
+    )
+    SELECT * FROM walk
+), labels AS (
+    SELECT w.file_name, w.id, c.cluster, CAST(w.steps AS INTEGER) AS steps
+    FROM chains w JOIN centres c ON c.file_name = w.file_name AND c.id = w.cur
+)
+"""
+
+ESTIMATE_CLUSTER_COUNT_SQL = CLUSTER_COUNT_CTES_SQL + r"""
+SELECT file_name, k, distinct_scores FROM counts
+"""
+
+SELECT_CENTERS_SQL = CLUSTER_COUNT_CTES_SQL + r"""
+SELECT file_name, id, CAST(cluster AS INTEGER) AS cluster, gamma FROM centres
+"""
+
+PROPAGATE_LABELS_SQL = CLUSTER_COUNT_CTES_SQL + r"""
+SELECT file_name, id, CAST(cluster AS INTEGER) AS cluster, steps FROM labels
+"""
+
+COORDINATE_FILE_CLUSTERS_SQL = CLUSTER_COUNT_CTES_SQL + r"""
+SELECT l.file_name, l.id, p.x, p.y, CAST(l.cluster AS INTEGER) AS cluster
+FROM labels l JOIN points p USING (file_name, id)
+"""
+
+CLUSTER_SUMMARIES_SQL = CLUSTER_COUNT_CTES_SQL + r""", anchors AS (
+    SELECT c.file_name, c.cluster, min(c.id) AS center_id FROM centres c GROUP BY 1, 2
+)
+SELECT a.file_name, CAST(a.cluster AS INTEGER) AS cluster, a.center_id, cp.x AS center_x, cp.y AS center_y,
+       count(*) AS size,
+       avg(sqrt((p.x - cp.x) * (p.x - cp.x) + (p.y - cp.y) * (p.y - cp.y))) AS radius
+FROM anchors a
+JOIN points cp ON cp.file_name = a.file_name AND cp.id = a.center_id
+JOIN labels l ON l.file_name = a.file_name AND l.cluster = a.cluster
+JOIN points p ON p.file_name = l.file_name AND p.id = l.id
+GROUP BY a.file_name, a.cluster, a.center_id, cp.x, cp.y
+"""
