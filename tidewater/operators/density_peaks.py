@@ -116,7 +116,7 @@ class DensityPeaks:
 
     def __init__(self, points: DataFrame, percent: int = 30, conventions: Conventions = AUTO,
                  k: int | None = None, rank_tolerance: float | None = None,
-                 sites: DataFrame | None = None):
+                 sites: DataFrame | None = None, fixed_dc: dict[str, float] | None = None):
         self.spark = points.sparkSession
         self.points = points.select(F.col(GROUP).cast("string").alias(GROUP), "id", "x", "y")
         self.percent = int(percent)
@@ -124,6 +124,7 @@ class DensityPeaks:
         self.fixed_k = k
         self.rank_tolerance = rank_tolerance
         self._sites = sites
+        self.fixed_dc = fixed_dc
         self._info: dict[str, GroupInfo] | None = None
         self._density = None
         self._density_pairs = None
@@ -190,6 +191,14 @@ class DensityPeaks:
         """dc per group; groups without one get ``error = 'no_cutoff'``."""
         if getattr(self, "_cutoffs_done", False):
             return self.info
+        if self.fixed_dc is not None:
+            for g, gi in self.info.items():
+                if self.fixed_dc.get(g) is None:
+                    gi.error = "no_cutoff"
+                else:
+                    gi.dc = float(self.fixed_dc[g])
+            self._cutoffs_done = True
+            return self.info
         offset = self.conv.dc_rank_offset
         search = {}
         for g, gi in self.info.items():
@@ -667,3 +676,39 @@ def cluster_points(points: DataFrame, percent: int = 30, conventions: Convention
                    k: int | None = None) -> DensityPeaks:
     """Convenience constructor for :class:`DensityPeaks`."""
     return DensityPeaks(points, percent=percent, conventions=conventions, k=k)
+
+
+def approximate_clusters(points: DataFrame, percent: int = 30, rank_error: float = 0.01,
+                         cell_fraction: float = 0.25) -> DataFrame:
+    """Approximate density-peak labels with bounded work per point: ``grp, id, cluster``.
+
+    dc is estimated to within a rank error of ``rank_error * m``. Points are
+    then snapped to square cells of width ``cell_fraction * dc``; each
+    occupied cell becomes one weighted site at its points' mean position, and
+    the exact method runs on the sites with that dc. Every point takes its
+    cell's label. Per point the work is one hash into a cell; the clustering
+    itself grows with the number of occupied cells, which is bounded by the
+    area covered, not by the number of reports.
+    """
+    pts = points.select(F.col(GROUP).cast("string").alias(GROUP), "id", "x", "y")
+    estimate = DensityPeaks(pts, percent=percent, rank_tolerance=rank_error)
+    info = estimate.cutoffs()
+    dcs = {g: gi.dc for g, gi in info.items() if gi.error is None and gi.dc}
+    if not dcs:
+        raise ClusteringError("no group has a cutoff distance")
+    widths = _group_table(points.sparkSession, {g: {"_cell": d * cell_fraction} for g, d in dcs.items()},
+                          "_cell double")
+    celled = pts.join(widths, on=GROUP).select(
+        GROUP, "id", "x", "y",
+        F.floor(F.col("x") / F.col("_cell")).cast("long").alias("_cx"),
+        F.floor(F.col("y") / F.col("_cell")).cast("long").alias("_cy"))
+    celled = cut_lineage(celled)
+    cells = celled.groupBy(GROUP, "_cx", "_cy").agg(
+        F.avg("x").alias("x"), F.avg("y").alias("y"), F.count(F.lit(1)).alias("w"),
+        F.min("id").alias("min_id"), F.max("id").alias("max_id"))
+    cells = cut_lineage(cells.withColumn("sid", F.col("min_id")))
+    job = DensityPeaks(cells.select(GROUP, F.col("min_id").alias("id"), "x", "y"), percent=percent,
+                       sites=cells.select(GROUP, "x", "y", "w", "min_id", "max_id", "sid"), fixed_dc=dcs)
+    cell_labels = job.labels().join(cells.select(GROUP, "sid", "_cx", "_cy"), on=[GROUP, "sid"])
+    return celled.join(cell_labels.select(GROUP, "_cx", "_cy", "cluster"), on=[GROUP, "_cx", "_cy"]).select(
+        GROUP, "id", "cluster")

@@ -201,3 +201,9 @@ def position_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     stream = PositionStream(spark, root)
     stream.run(folder, name_glob=f"{REPORTS}.parquet")
     return stream.positions()
+
+
+def approximate_mooring_clusters(spark: SparkSession, folder: str, percent: int = 30) -> DataFrame:
+    """Approximate density-peak labels of all moored points, with bounded work per point."""
+    pts = mooring_points(spark, folder).select(F.lit(MOORING_GROUP).alias(dp.GROUP), "id", "x", "y")
+    return dp.approximate_clusters(pts, percent=percent).select("id", "cluster")
