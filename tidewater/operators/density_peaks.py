@@ -488,6 +488,44 @@ def _weighted_pairs_within(sites: DataFrame, width: DataFrame) -> DataFrame:
         GROUP, "d", (F.col("a_w") * F.col("b_w")).cast("double").alias("wt"))
 
 
+RADIUS_LEVELS = 48
+
+
+def search_radius(sites: DataFrame, info: dict[str, GroupInfo], targets: dict[str, int]) -> dict[str, float]:
+    """Per group, a radius holding at least ``targets[g]`` non-zero pairs, found without building pairs.
+
+    Two points in one square cell of width r/sqrt(2) are within r of each
+    other, so counting points per cell gives a lower bound on the pairs within
+    r. The bound is computed for a ladder of radii (span * 2^-46 up to
+    4 * span) in one aggregation; the smallest radius whose bound reaches the
+    target is returned (4 * span, which holds every pair, when none does).
+    Coincident points are not counted, since only non-zero distances rank.
+    """
+    spark = sites.sparkSession
+    spans = {g: max(info[g].maxx - info[g].minx, info[g].maxy - info[g].miny, 1e-300) for g in targets}
+    params = _group_table(spark, {g: {"_span": v} for g, v in spans.items()}, "_span double")
+    top = RADIUS_LEVELS - 2
+    s = sites.join(params, on=GROUP).select(
+        GROUP, "x", "y", "w", "_span", F.explode(F.sequence(F.lit(0), F.lit(RADIUS_LEVELS))).alias("lv"))
+    cell = F.col("_span") * F.pow(F.lit(2.0), (F.col("lv") - top).cast("double")) / math.sqrt(2.0)
+    per_cell = s.groupBy(GROUP, "lv", F.floor(F.col("x") / cell).alias("cx"), F.floor(F.col("y") / cell).alias("cy")) \
+        .agg(F.sum("w").cast("double").alias("cw"))
+    bounds = per_cell.groupBy(GROUP, "lv").agg(F.sum(F.col("cw") * (F.col("cw") - 1) / 2).alias("pairs"))
+    coincident = sites.groupBy(GROUP).agg(
+        F.sum(F.col("w").cast("double") * (F.col("w") - 1) / 2).alias("zero_pairs"))
+    rows = bounds.join(F.broadcast(coincident), on=GROUP).collect()  # groups x levels rows
+    best: dict[str, int] = {}
+    for r in rows:
+        g = r[GROUP]
+        if g in targets and r["pairs"] - r["zero_pairs"] >= targets[g]:
+            best[g] = min(best.get(g, RADIUS_LEVELS + 1), r["lv"])
+    out = {}
+    for g in targets:
+        lv = best.get(g)
+        out[g] = spans[g] * 4.0 if lv is None else spans[g] * 2.0 ** (lv - top)
+    return out
+
+
 def order_statistic(sites: DataFrame, info: dict[str, GroupInfo], targets: dict[str, int],
                     tolerance: dict[str, float] | None = None) -> dict[str, float]:
     """The ``targets[g]``-th smallest non-zero pair distance per group, pairs weighted.
@@ -495,30 +533,7 @@ def order_statistic(sites: DataFrame, info: dict[str, GroupInfo], targets: dict[
     With ``tolerance``, stops as soon as the rank error is within it.
     """
     spark = sites.sparkSession
-    radius = {}
-    for g, t in targets.items():
-        gi = info[g]
-        span = max(gi.maxx - gi.minx, gi.maxy - gi.miny)
-        area = max((gi.maxx - gi.minx) * (gi.maxy - gi.miny), span * span * 1e-6)
-        radius[g] = max(math.sqrt(2.0 * area * t / (math.pi * gi.n * gi.n)) / 4.0, span * 1e-9)
-    # Grow each group's radius until it holds at least its target weight of pairs.
-    settled: dict[str, float] = {}
-    todo = dict(radius)
-    while todo:
-        width = _group_table(spark, {g: {"_width": r} for g, r in todo.items()}, "_width double")
-        part = sites.filter(F.col(GROUP).isin(list(todo)))
-        got = dict(_weighted_pairs_within(part, width).groupBy(GROUP).agg(F.sum("wt")).collect())
-        nxt = {}
-        for g, r in todo.items():
-            have = float(got.get(g) or 0.0)
-            gi = info[g]
-            span = max(gi.maxx - gi.minx, gi.maxy - gi.miny)
-            if have >= targets[g] or r >= 2.0 * span:
-                settled[g] = r
-            else:
-                grow = 16.0 if have <= 0 else min(16.0, max(1.5, 1.3 * math.sqrt(targets[g] / have)))
-                nxt[g] = r * grow
-        todo = nxt
+    settled = search_radius(sites, info, targets)
     width = _group_table(spark, {g: {"_width": r} for g, r in settled.items()}, "_width double")
     cand = cut_lineage(_weighted_pairs_within(sites, width))
     state = {g: {"lo": 0.0, "hi": settled[g], "base": 0.0} for g in settled}

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import full_match
 from tidewater.functions.html_text import element_text
+from tidewater.session import cut_lineage
 
 TOKENS = "tokens"
 
@@ -162,10 +163,17 @@ def case_numbers() -> Column:
     return matching(CASE_NUMBER)
 
 
-def parties(pattern: str) -> Column:
-    """Party tokens named before the body starts, personal details cut at the first '，'."""
-    marker = position_of(first(matching(BODY_START)))
-    start = F.coalesce(marker, F.lit(NO_MARKER_POSITION))
+def body_start() -> Column:
+    """Position of the first body-marker token, or 1000 without one."""
+    return F.coalesce(position_of(first(matching(BODY_START))), F.lit(NO_MARKER_POSITION))
+
+
+def parties(pattern: str, start: Column) -> Column:
+    """Party tokens named before ``start`` (see ``body_start``), personal details cut at the first '，'.
+
+    ``start`` should be a staged column: an expression used inside an array
+    lambda is evaluated once per element.
+    """
     kept = F.filter(_tokens(), lambda t: full_match(t, pattern) & (position_of(t) < start))
     personal = "[" + PERSONAL_DETAIL_CHARS + "]"
     return F.transform(kept, lambda t: F.when(t.rlike(personal), F.substring_index(t, "，", 1)).otherwise(t))
@@ -186,32 +194,30 @@ def _agent_firm(t: Column) -> Column:
     return F.when(t.contains("律师") & (F.size(segs) > 1), F.get(segs, 1))
 
 
-def agents(defendant_side: bool) -> Column:
-    """Agent tokens on one side: after the first defendant token is the defendant's side."""
-    boundary = defendant_position()
+def agents(defendant_side: bool, boundary: Column) -> Column:
+    """Agent tokens on one side: after ``boundary`` (see ``defendant_position``) is the defendant's side."""
 
     def on_side(t):
         after = position_of(t) > boundary
         return after if defendant_side else ~after
 
-    return F.transform(F.filter(matching(AGENT), on_side), _agent_value)
+    return F.transform(F.filter(F.col("_agent_tokens"), on_side), _agent_value)
 
 
-def side_firms(defendant_side: bool) -> Column:
+def side_firms(defendant_side: bool, boundary: Column) -> Column:
     """Firms of the lawyer agents of one side, in order, repeats kept."""
-    boundary = defendant_position()
 
     def on_side(t):
         after = position_of(t) > boundary
         return after if defendant_side else ~after
 
-    firms = F.transform(F.filter(matching(AGENT), on_side), _agent_firm)
+    firms = F.transform(F.filter(F.col("_agent_tokens"), on_side), _agent_firm)
     return F.filter(firms, lambda f: f.isNotNull())
 
 
 def law_firms() -> Column:
     """Firms of lawyer agents of both sides, first-seen order, no repeats."""
-    firms = F.transform(matching(AGENT), _agent_firm)
+    firms = F.transform(F.col("_agent_tokens"), _agent_firm)
     return F.array_distinct(F.filter(firms, lambda f: f.isNotNull()))
 
 
@@ -298,16 +304,15 @@ def claim_from_fee(nominal: Column) -> Column:
 def award(k1: Column, k2: Column) -> Column:
     """Sum awarded by the tokens strictly between the two markers (0 when k2 is NULL)."""
     start = F.coalesce(k1, F.lit(-1))
-
-    def in_section(t, i):
-        return k2.isNotNull() & (i > start) & (i < k2)
+    length = F.greatest(k2 - start - 1, F.lit(0))
 
     def contribution(t):
         subtotal = F.coalesce(first_amount(after_last(t, "计")), F.lit(0.0))
         summed = F.aggregate(amounts(t), F.lit(0.0), lambda acc, x: acc + x)
         return F.when(t.contains("计"), subtotal).otherwise(summed)
 
-    section = F.filter(_tokens(), in_section)
+    section = F.when(k2.isNotNull(), F.slice(_tokens(), start + 2, length)).otherwise(
+        F.array().cast("array<string>"))
     return F.aggregate(F.transform(section, contribution), F.lit(0.0), lambda acc, x: acc + x)
 
 
@@ -353,6 +358,8 @@ def with_rule_inputs(docs: DataFrame) -> DataFrame:
     staged = docs.withColumn("case_numbers", numbers).withColumn("cause", cause())
     staged = staged.withColumn("k1", marker_position(RULING_MARKER)).withColumn(
         "k2", marker_position(INTEREST_MARKER))
+    staged = staged.withColumn("_body_start", body_start()).withColumn("_defendant_at", defendant_position())
+    staged = staged.withColumn("_agent_tokens", matching(AGENT))
     staged = staged.withColumn("fee_clause", fee_clause(F.col("k1")))
     staged = staged.withColumn("nominal_fee", nominal_fee(F.col("fee_clause")))
     staged = staged.withColumn("charged_fee", charged_fee(F.col("fee_clause"), F.col("nominal_fee")))
@@ -378,10 +385,10 @@ def case_records(docs: DataFrame, analysis_columns: bool = False) -> DataFrame:
     return s.select(
         "path",
         document_id(F.col("path")).alias("doc_id"),
-        parties(PLAINTIFF).alias("plaintiffs"),
-        parties(DEFENDANT).alias("defendants"),
-        agents(False).alias("plaintiff_agents"),
-        agents(True).alias("defendant_agents"),
+        parties(PLAINTIFF, F.col("_body_start")).alias("plaintiffs"),
+        parties(DEFENDANT, F.col("_body_start")).alias("defendants"),
+        agents(False, F.col("_defendant_at")).alias("plaintiff_agents"),
+        agents(True, F.col("_defendant_at")).alias("defendant_agents"),
         matching(PRESIDING_JUDGE).alias("presiding_judges"),
         matching(JUDGE).alias("judges"),
         matching(ACTING_JUDGE).alias("acting_judges"),
@@ -397,7 +404,8 @@ def case_records(docs: DataFrame, analysis_columns: bool = False) -> DataFrame:
         cs.alias("claim_support_pct"),
         ds.alias("defence_success_pct"),
         "claim_amount",
-        *([side_firms(False).alias("plaintiff_firms"), side_firms(True).alias("defendant_firms"),
+        *([side_firms(False, F.col("_defendant_at")).alias("plaintiff_firms"),
+           side_firms(True, F.col("_defendant_at")).alias("defendant_firms"),
            "category", "eligible"] if analysis_columns else []),
     )
 
@@ -409,9 +417,16 @@ def rejection_reason() -> Column:
 
 
 def extract(pages: DataFrame, html: str = "html", element_id: str = "wenshu",
-            analysis_columns: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Case records and rejected pages (``path, reason``) of a table of ``path, html`` pages."""
+            analysis_columns: bool = False, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Case records and rejected pages (``path, reason``) of a table of ``path, html`` pages.
+
+    ``materialize`` checkpoints the tokenised pages (far smaller than the
+    HTML), for callers that use both results or write several outputs, so the
+    Python parsing step runs once.
+    """
     docs = tokenize_pages(pages.select("path", html), html, element_id).withColumn("_reason", rejection_reason())
+    if materialize:
+        docs = cut_lineage(docs.drop(html, "text"))
     records = case_records(docs.filter(F.col("_reason").isNull()), analysis_columns)
     rejected = docs.filter(F.col("_reason").isNotNull()).select("path", F.col("_reason").alias("reason"))
     return records, rejected

@@ -102,7 +102,7 @@ def judgment_case_report(spark: SparkSession, folder: str, out: str | None = Non
     Side outputs go to a new folder per run: ``quarantine`` (rejected pages
     with their reason) and ``report`` (the ';'-separated text report).
     """
-    records, rejected = J.extract(pages(spark, folder))
+    records, rejected = J.extract(pages(spark, folder), materialize=True)
     root = out or new_output_path(spark, "judgment_case_report")
     rejected.write.mode("errorifexists").parquet(f"{root}/quarantine")
     write_case_report(records, f"{root}/report")
@@ -145,16 +145,15 @@ def _cases(spark: SparkSession, folder: str) -> DataFrame:
 
 def _side_rows(cases: DataFrame, plaintiff_col: str, defendant_col: str, name: str,
                extra: dict[str, tuple[str, str]]) -> DataFrame:
-    """One row per case, side and distinct cleaned value of the side's array column."""
-    def side(array_col: str, label: str, picks: dict[str, str]) -> DataFrame:
+    """One row per case, side and distinct cleaned value of the side's array column (one pass)."""
+    def side(array_col: str, label: str, pick: int):
         values = F.array_distinct(F.transform(F.col(array_col), lambda v: F.translate(v, "。", "")))
-        return cases.select(
-            "case_key", F.lit(label).alias("side"), F.explode(values).alias(name),
-            *[F.col(src).alias(dst) for dst, src in picks.items()])
+        return F.transform(values, lambda v: F.struct(
+            F.lit(label).alias("side"), v.alias(name),
+            *[F.col(cols[pick]).alias(dst) for dst, cols in extra.items()]))
 
-    p = side(plaintiff_col, "plaintiff", {k: v[0] for k, v in extra.items()})
-    d = side(defendant_col, "defendant", {k: v[1] for k, v in extra.items()})
-    return p.unionByName(d)
+    both = F.concat(side(plaintiff_col, "plaintiff", 0), side(defendant_col, "defendant", 1))
+    return cases.select("case_key", F.explode(both).alias("_r")).select("case_key", "_r.*")
 
 
 def law_firm_win_rates(spark: SparkSession, folder: str) -> DataFrame:
