@@ -18,7 +18,7 @@ def spark():
         app="tidewater-tests",
         extra={
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-            "tidewater.output.dir": os.path.join(scratch, "outputs"),
+            "spark.tidewater.output.dir": os.path.join(scratch, "outputs"),
             "spark.sql.shuffle.partitions": "4",
         },
     )

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
-OUTPUT_KEY = "tidewater.output.dir"
+OUTPUT_KEY = "spark.tidewater.output.dir"
 
 
 def local_session(cores: int = 8, app: str = "tidewater", extra: dict | None = None) -> SparkSession:
@@ -63,7 +63,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def output_dir(spark: SparkSession) -> str:
     """Folder for a job's side outputs (run folders, reports, models).
 
-    Taken from the session setting ``tidewater.output.dir``; without it, a
+    Taken from the session setting ``spark.tidewater.output.dir``; without it, a
     folder beside the checkpoints is used.
     """
     path = spark.conf.get(OUTPUT_KEY, None)
