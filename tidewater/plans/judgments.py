@@ -241,3 +241,27 @@ def claim_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_
                                            "n")
     return out.select(F.explode("z").alias("z"), "n").select(
         F.col("z.p").alias("p"), F.col("z.claim_amount").alias("claim_amount"), "n")
+
+
+INCREMENTAL_COLUMNS = ["path", "doc_id", "cause", "trial_level", "plaintiff_win_pct", "defendant_win_pct",
+                       "claim_support_pct", "defence_success_pct", "claim_amount"]
+
+
+def incremental_case_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract case records from the pages table read as a stream; returns all records so far.
+
+    Progress is kept per input folder, so a second run resumes and adds nothing twice.
+    """
+    import hashlib
+    import os
+
+    from tidewater.session import output_dir
+    from tidewater.streaming.pages import PAGE_SCHEMA, CaseExtractionStream
+
+    key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    stream = CaseExtractionStream(spark, os.path.join(output_dir(spark), "case_stream", key))
+    stream.run(folder, name_glob=f"{PAGES}.parquet")
+    records = stream.records()
+    if records is None:
+        records, _ = J.extract(spark.createDataFrame([], PAGE_SCHEMA))
+    return records.select(*INCREMENTAL_COLUMNS)

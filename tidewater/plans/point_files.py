@@ -375,3 +375,29 @@ JOIN labels l ON l.file_name = a.file_name AND l.cluster = a.cluster
 JOIN points p ON p.file_name = l.file_name AND p.id = l.id
 GROUP BY a.file_name, a.cluster, a.center_id, cp.x, cp.y
 """
+
+
+# ------------------------------------------------------------------- spectral
+def _tsv_points(spark: SparkSession, folder: str) -> DataFrame:
+    points = parse_delimited_points(_lines(spark, folder)).filter(F.col("file_name").endswith(".tsv"))
+    return _grouped(points)
+
+
+def normalized_distance_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised all-pairs distance graph of each tab-separated file; bad files are reported aside."""
+    from tidewater.operators.spectral import normalized_distance_graph as graph_of
+
+    graph, errors = graph_of(_tsv_points(spark, folder))
+    _ungroup(errors).write.mode("errorifexists").parquet(new_output_path(spark, "normalized_distance_graph/errors"))
+    return _ungroup(graph).select("file_name", "i", "j", "w")
+
+
+def spectral_embedding(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The k eigenpairs of largest magnitude of each tab-separated file's normalised distance graph."""
+    from tidewater.operators.spectral import leading_eigenpairs
+    from tidewater.operators.spectral import normalized_distance_graph as graph_of
+
+    points = _tsv_points(spark, folder)
+    graph, _ = graph_of(points)
+    ids = points.join(graph.select(dp.GROUP).distinct(), on=dp.GROUP, how="left_semi").select(dp.GROUP, "id")
+    return _ungroup(leading_eigenpairs(graph, ids, k=k)).select("file_name", "component", "id", "eigenvalue", "value")
