@@ -265,3 +265,17 @@ def incremental_case_extraction(spark: SparkSession, folder: str) -> DataFrame:
     if records is None:
         records, _ = J.extract(spark.createDataFrame([], PAGE_SCHEMA))
     return records.select(*INCREMENTAL_COLUMNS)
+
+
+# Reference statements in plain SQL (DuckDB dialect) for the page-level queries that need no HTML parsing.
+DOCUMENT_IDS_SQL = r"""
+SELECT path, nullif(replace(regexp_extract(regexp_extract(path, '[^/]*$'), 't\S+\.'), '.', ''), '') AS doc_id
+FROM judgment_pages
+"""
+
+DUPLICATE_JUDGMENTS_SQL = r"""
+WITH ids AS (""" + DOCUMENT_IDS_SQL + r""")
+SELECT i.doc_id, count(*) AS pages, count(DISTINCT p.html) AS distinct_html, min(p.path) AS first_path
+FROM ids i JOIN judgment_pages p USING (path)
+WHERE i.doc_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""

@@ -237,10 +237,10 @@ SELECT file_name, CAST(line_no AS INTEGER) AS line_no,
 FROM csv_ok
 """
 
-ALL_PAIRS_DECISION_GRAPH_SQL = r"""
-WITH points AS (""" + COORDINATE_CSV_POINTS_SQL + r"""),
+DENSITY_PEAKS_TEMPLATE_SQL = r"""
+WITH points AS (__POINTS__),
 sizes AS (
-    SELECT file_name, count(*) AS n, CAST(floor(30 * count(*) / 100) AS BIGINT) AS m FROM points GROUP BY 1
+    SELECT file_name, count(*) AS n, CAST(floor(__PERCENT__ * count(*) / 100) AS BIGINT) AS m FROM points GROUP BY 1
 ), pairs AS (
     SELECT a.file_name, a.id AS i, b.id AS j,
            sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS d
@@ -252,9 +252,9 @@ sizes AS (
     SELECT file_name, count(*) AS pairs, max(d) AS largest FROM nonzero GROUP BY 1
 ), cutoffs AS (
     SELECT s.file_name, s.n, s.m, coalesce(z.pairs, 0) AS pairs,
-           CASE WHEN s.m = 0 OR coalesce(z.pairs, 0) = 0 THEN NULL
-                WHEN z.pairs < s.m THEN z.largest
-                ELSE (SELECT d FROM nonzero q WHERE q.file_name = s.file_name AND q.r = s.m) END AS dc
+           CASE WHEN s.m + __OFFSET__ = 0 OR coalesce(z.pairs, 0) = 0 THEN NULL
+                WHEN z.pairs < s.m + __OFFSET__ THEN z.largest
+                ELSE (SELECT d FROM nonzero q WHERE q.file_name = s.file_name AND q.r = s.m + __OFFSET__) END AS dc
     FROM sizes s LEFT JOIN nonzero_stats z USING (file_name)
 ), diameters AS (
     SELECT p.file_name, coalesce(max(q.d), 0) AS dmax
@@ -271,7 +271,7 @@ sizes AS (
 ), parents AS (
     SELECT file_name, i AS id, j AS parent_id, d AS delta FROM (
         SELECT q.file_name, q.i, q.j, q.d,
-               row_number() OVER (PARTITION BY q.file_name, q.i ORDER BY q.d, q.j DESC) AS r
+               row_number() OVER (PARTITION BY q.file_name, q.i ORDER BY q.d, q.j __TIE__) AS r
         FROM pairs q
         JOIN normed a ON a.file_name = q.file_name AND a.id = q.i
         JOIN normed b ON b.file_name = q.file_name AND b.id = q.j
@@ -289,6 +289,16 @@ sizes AS (
 )
 """
 
+
+
+def density_peaks_sql(points_sql: str, percent: int, rank_offset: int, tie: str) -> str:
+    """The all-pairs statement for one set of conventions (``tie`` is 'DESC' for the highest id)."""
+    return (DENSITY_PEAKS_TEMPLATE_SQL.replace("__POINTS__", points_sql).replace("__PERCENT__", str(int(percent)))
+            .replace("__OFFSET__", str(int(rank_offset))).replace("__TIE__", tie))
+
+
+ALL_PAIRS_DECISION_GRAPH_SQL = density_peaks_sql(COORDINATE_CSV_POINTS_SQL, 30, 0, "DESC")
+
 CUTOFF_DISTANCE_SQL = ALL_PAIRS_DECISION_GRAPH_SQL + r"""
 SELECT file_name, n, m, pairs, dc, CASE WHEN dc IS NULL THEN 'no_cutoff' END AS error FROM cutoffs
 """
@@ -305,7 +315,7 @@ DECISION_GRAPH_SQL = ALL_PAIRS_DECISION_GRAPH_SQL + r"""
 SELECT file_name, id, rho, delta, parent_id, gamma, rank FROM ranked
 """
 
-CLUSTER_COUNT_CTES_SQL = ALL_PAIRS_DECISION_GRAPH_SQL + r""", distinct_scores AS (
+CLUSTER_COUNT_TAIL_SQL = r""", distinct_scores AS (
     SELECT file_name, gamma,
            row_number() OVER (PARTITION BY file_name ORDER BY gamma DESC) - 1 AS i,
            count(*) OVER (PARTITION BY file_name) AS total
@@ -346,6 +356,8 @@ CLUSTER_COUNT_CTES_SQL = ALL_PAIRS_DECISION_GRAPH_SQL + r""", distinct_scores AS
 )
 """
 
+CLUSTER_COUNT_CTES_SQL = ALL_PAIRS_DECISION_GRAPH_SQL + CLUSTER_COUNT_TAIL_SQL
+
 ESTIMATE_CLUSTER_COUNT_SQL = CLUSTER_COUNT_CTES_SQL + r"""
 SELECT file_name, k, distinct_scores FROM counts
 """
@@ -401,3 +413,67 @@ def spectral_embedding(spark: SparkSession, folder: str, k: int = 3) -> DataFram
     graph, _ = graph_of(points)
     ids = points.join(graph.select(dp.GROUP).distinct(), on=dp.GROUP, how="left_semi").select(dp.GROUP, "id")
     return _ungroup(leading_eigenpairs(graph, ids, k=k)).select("file_name", "component", "id", "eigenvalue", "value")
+
+DELIMITED_POINTS_SQL = r"""
+WITH raw AS (
+    SELECT file_name, line_no, file_name LIKE '%.txt' AS is_txt,
+           CASE WHEN file_name LIKE '%.txt' THEN string_split(line, ' ') ELSE string_split(line, chr(9)) END AS f
+    FROM coordinate_lines
+    WHERE file_name LIKE '%.txt' OR file_name LIKE '%.tsv'
+), ok AS (
+    SELECT file_name, line_no, CAST(f[1] AS DOUBLE) AS x, CAST(f[2] AS DOUBLE) AS y
+    FROM raw
+    WHERE CASE WHEN is_txt THEN len(f) >= 2 ELSE len(f) = 2 END
+      AND regexp_full_match(f[1], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+      AND regexp_full_match(f[2], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+)
+SELECT file_name, CAST(line_no AS INTEGER) AS line_no,
+       CAST(row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS BIGINT) AS id, x, y
+FROM ok
+"""
+
+ALL_POINTS_SQL = "SELECT * FROM (" + COORDINATE_CSV_POINTS_SQL + ") UNION ALL SELECT * FROM (" \
+    + DELIMITED_POINTS_SQL + ")"
+
+MAX_DISTANCE_SQL = r"""
+WITH points AS (""" + ALL_POINTS_SQL + r"""),
+far AS (
+    SELECT a.file_name, max(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))) AS dmax
+    FROM points a JOIN points b ON a.file_name = b.file_name AND a.id < b.id GROUP BY 1
+)
+SELECT file_name, count(*) AS n, coalesce(max(far.dmax), 0.0) AS dmax
+FROM points LEFT JOIN far USING (file_name) GROUP BY 1
+"""
+
+PAIRWISE_DISTANCES_WITHIN_SQL = r"""
+WITH points AS (""" + ALL_POINTS_SQL + r"""),
+pairs AS (
+    SELECT a.file_name, a.id AS i, b.id AS j,
+           sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS d
+    FROM points a JOIN points b ON a.file_name = b.file_name AND a.id < b.id
+)
+SELECT file_name, i, j, d FROM pairs WHERE d <= 0.0005
+"""
+
+FIXED_K_CLUSTERS_SQL = density_peaks_sql(
+    "SELECT * FROM (" + DELIMITED_POINTS_SQL + ") WHERE file_name LIKE '%.txt'", 20, 1, "ASC") + r""", centres AS (
+    SELECT file_name, id, rank - 1 AS cluster FROM ranked WHERE rank <= 2
+), chains AS (
+    WITH RECURSIVE walk(file_name, id, cur) AS (
+        SELECT file_name, id, id FROM ranked
+        UNION ALL
+        SELECT w.file_name, w.id, g.parent_id
+        FROM walk w JOIN ranked g ON g.file_name = w.file_name AND g.id = w.cur
+        WHERE NOT EXISTS (SELECT 1 FROM centres c WHERE c.file_name = w.file_name AND c.id = w.cur)
+    )
+    SELECT * FROM walk
+)
+SELECT w.file_name, w.id, CAST(c.cluster AS INTEGER) AS cluster
+FROM chains w JOIN centres c ON c.file_name = w.file_name AND c.id = w.cur
+"""
+
+CUTOFF_SWEEP_SQL = " UNION ALL ".join(
+    "SELECT * FROM (" + density_peaks_sql(COORDINATE_CSV_POINTS_SQL, p, 0, "DESC") + CLUSTER_COUNT_TAIL_SQL
+    + f"""
+SELECT c.file_name, {p} AS percent, c.m, c.dc, n.k, n.distinct_scores
+FROM cutoffs c LEFT JOIN counts n USING (file_name))""" for p in SWEEP_PERCENTS)

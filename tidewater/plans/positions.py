@@ -207,3 +207,21 @@ def approximate_mooring_clusters(spark: SparkSession, folder: str, percent: int
     """Approximate density-peak labels of all moored points, with bounded work per point."""
     pts = mooring_points(spark, folder).select(F.lit(MOORING_GROUP).alias(dp.GROUP), "id", "x", "y")
     return dp.approximate_clusters(pts, percent=percent).select("id", "cluster")
+
+
+# Reference statement of the validation rules in plain SQL (DuckDB dialect).
+_DECIMAL = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+_NUMBER_OK = " AND ".join(
+    f"coalesce(regexp_full_match(trim({c}), {_DECIMAL}) AND isfinite(TRY_CAST(trim({c}) AS DOUBLE)), false)"
+    for c in ["unique_id", "acquisition_time", "lng", "lat", "contain"])
+REJECTED_POSITION_REPORTS_SQL = f"""
+WITH checked AS (
+    SELECT unique_id, acquisition_time, lng, lat, status, contain, source_file,
+           coalesce(regexp_full_match(status, '[0-9]+'), false) AS status_ok,
+           {_NUMBER_OK} AS numbers_ok
+    FROM position_reports
+)
+SELECT unique_id, acquisition_time, lng, lat, status, contain, source_file,
+       CASE WHEN NOT status_ok THEN 'status_not_digits' ELSE 'bad_number' END AS reason
+FROM checked WHERE NOT (status_ok AND numbers_ok)
+"""

@@ -236,3 +236,54 @@ def stream_prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
     from tidewater.streaming.scoring import hourly_counts
 
     return hourly_counts(_scoring_stream(spark, folder).predictions())
+
+
+
+# Reference statements in plain SQL (DuckDB dialect).
+SHIP_EXAMPLES_SQL = r"""
+WITH checked AS (
+    SELECT *, CASE
+        WHEN shiptype IS NULL OR shiptype NOT IN (1, 2, 3) THEN 'bad_label'
+        WHEN NOT (coalesce(isfinite(length_dm), false) AND coalesce(isfinite(beam_dm), false)
+                  AND coalesce(isfinite(depth_dm), false) AND coalesce(isfinite(hull_type), false)
+                  AND coalesce(isfinite(tonnage), false)) THEN 'missing_feature' END AS reason
+    FROM ship_records
+)
+SELECT vessel_code,
+       CASE WHEN reason IS NULL THEN CAST(shiptype - 1 AS DOUBLE) END AS label,
+       CASE WHEN reason IS NULL THEN [length_dm, beam_dm, depth_dm, hull_type, tonnage] END AS features,
+       reason
+FROM checked
+"""
+
+LABEL_INDEX_SQL = r"""
+WITH examples AS (SELECT * FROM (""" + SHIP_EXAMPLES_SQL + r""") WHERE reason IS NULL),
+counts AS (SELECT label, count(*) AS rows FROM examples GROUP BY 1)
+SELECT label, rows, CAST(row_number() OVER (ORDER BY rows DESC, label) - 1 AS DOUBLE) AS label_index FROM counts
+"""
+
+FEATURE_CATEGORIES_SQL = r"""
+WITH examples AS (SELECT * FROM (""" + SHIP_EXAMPLES_SQL + r""") WHERE reason IS NULL)
+""" + " UNION ALL ".join(
+    f"""SELECT {i} AS position, '{name}' AS feature, count(DISTINCT features[{i + 1}]) <= 2 AS categorical,
+       CASE WHEN count(DISTINCT features[{i + 1}]) <= 2 THEN list_sort(list(DISTINCT features[{i + 1}])) END
+           AS categories
+FROM examples""" for i, name in enumerate(S.FEATURES))
+
+FEATURE_LINE_PARSING_SQL = r"""
+WITH split_lines AS (
+    SELECT seq, received_at, line,
+           regexp_split_to_array(rtrim(line, ' ' || chr(9)), '[ \t]+') AS f
+    FROM feature_lines
+), checked AS (
+    SELECT *, CASE
+        WHEN line IS NULL OR regexp_full_match(line, '[ \t]*') THEN 'blank'
+        WHEN NOT list_bool_and(list_transform(f, lambda x: regexp_full_match(x,
+             '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))) THEN 'bad_number'
+        WHEN len(f) <> 5 THEN 'wrong_width' END AS reason
+    FROM split_lines
+)
+SELECT seq, received_at,
+       CASE WHEN reason IS NULL THEN list_transform(f, lambda x: CAST(x AS DOUBLE)) END AS features, reason
+FROM checked
+"""
