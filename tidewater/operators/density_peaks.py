@@ -54,6 +54,10 @@ RHO_TYPE = T.DecimalType(38, 0)
 HISTOGRAM_BUCKETS = 1024
 EXACT_TAIL_ROWS = 20_000
 PARENT_RADIUS_GROWTH = 4.0
+# Unresolved parents are finished by one broadcast comparison once this few remain
+# and the comparisons they need stay within the budget.
+FINISH_PENDING_ROWS = 50_000
+FINISH_PAIR_BUDGET = 200_000_000
 SCORE_PREFIX = 64
 
 
@@ -310,10 +314,28 @@ class DensityPeaks:
             found.select(GROUP, "sid"), on=[GROUP, "sid"], how="left_anti")
         pending = cut_lineage(pending.select(GROUP, "sid", "x", "y", "rho_units"))
         radius = {g: gi.dc * KERNEL_REACH for g, gi in groups.items()}
-        while pending.count() > 0:
+        while (n_pending := pending.count()) > 0:
+            floor_rho = pending.groupBy(GROUP).agg(F.min("rho_units").alias("_floor"))
+            if n_pending <= FINISH_PENDING_ROWS:
+                denser = dens.join(F.broadcast(floor_rho), on=GROUP).filter(F.col("rho_units") > F.col("_floor"))
+                if n_pending * denser.count() <= FINISH_PAIR_BUDGET:
+                    # Few points left: compare each with every denser site of its group in one pass.
+                    probe = pending.select(GROUP, F.col("sid").alias("a_sid"), F.col("x").alias("a_x"),
+                                           F.col("y").alias("a_y"), F.col("rho_units").alias("a_rho"))
+                    build = denser.select(GROUP, F.col("sid").alias("b_sid"), F.col("x").alias("b_x"),
+                                          F.col("y").alias("b_y"), F.col("rho_units").alias("b_rho"),
+                                          F.col("min_id").alias("b_min_id"), F.col("max_id").alias("b_max_id"))
+                    j = build.join(F.broadcast(probe), on=GROUP).filter(F.col("b_rho") > F.col("a_rho"))
+                    j = j.withColumn("d", euclid(F.col("a_x"), F.col("a_y"), F.col("b_x"), F.col("b_y")))
+                    step = j.groupBy(GROUP, F.col("a_sid").alias("sid")).agg(F.min(F.struct(
+                        F.col("d").alias("d"), tie("b_min_id", "b_max_id").alias("t"),
+                        F.col("b_sid").alias("psid"), pid("b_min_id", "b_max_id").alias("pid"))).alias("c")
+                    ).select(GROUP, "sid", F.col("c.psid").alias("parent_sid"), F.col("c.pid").alias("parent_id"),
+                             F.col("c.d").alias("delta"))
+                    resolved.append(cut_lineage(step))
+                    break
             radius = {g: v * PARENT_RADIUS_GROWTH for g, v in radius.items()}
             params = _group_table(self.spark, {g: {"_width": v} for g, v in radius.items()}, "_width double")
-            floor_rho = pending.groupBy(GROUP).agg(F.min("rho_units").alias("_floor"))
             probe = with_cell(pending.join(params, on=GROUP), "x", "y", "_width", "a_").select(
                 GROUP, F.col("sid").alias("a_sid"), F.col("x").alias("a_x"), F.col("y").alias("a_y"),
                 F.col("rho_units").alias("a_rho"), F.col("_width").alias("a_width"), "a_cx", "a_cy")
