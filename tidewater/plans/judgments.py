@@ -267,7 +267,7 @@ def incremental_case_extraction(spark: SparkSession, folder: str) -> DataFrame:
     return records.select(*INCREMENTAL_COLUMNS)
 
 
-# Reference statements in plain SQL (DuckDB dialect) for the page-level queries that need no HTML parsing.
+# Page-level queries that need no HTML parsing, as plain SQL statements (DuckDB dialect), used by the tests.
 DOCUMENT_IDS_SQL = r"""
 SELECT path, nullif(replace(regexp_extract(regexp_extract(path, '[^/]*$'), 't\S+\.'), '.', ''), '') AS doc_id
 FROM judgment_pages

@@ -215,7 +215,7 @@ def pairwise_distances_within(spark: SparkSession, folder: str, radius: float =
     return _ungroup(pairs_within(points, radius))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ plain SQL statements
 # All-pairs statement of the clustering rules, in plain SQL over the table
 # ``coordinate_lines`` (DuckDB dialect). It shares no code or plan with the
 # grid jobs above, so tests compare the two.

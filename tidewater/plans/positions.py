@@ -209,7 +209,7 @@ def approximate_mooring_clusters(spark: SparkSession, folder: str, percent: int
     return dp.approximate_clusters(pts, percent=percent).select("id", "cluster")
 
 
-# Reference statement of the validation rules in plain SQL (DuckDB dialect).
+# The validation rules as a plain SQL statement (DuckDB dialect), used by the tests.
 _DECIMAL = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 _NUMBER_OK = " AND ".join(
     f"coalesce(regexp_full_match(trim({c}), {_DECIMAL}) AND isfinite(TRY_CAST(trim({c}) AS DOUBLE)), false)"

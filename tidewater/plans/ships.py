@@ -239,7 +239,7 @@ def stream_prediction_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference statements in plain SQL (DuckDB dialect).
+# The same rules as plain SQL statements (DuckDB dialect), used by the tests.
 SHIP_EXAMPLES_SQL = r"""
 WITH checked AS (
     SELECT *, CASE
