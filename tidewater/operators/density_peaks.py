@@ -58,6 +58,7 @@ PARENT_RADIUS_GROWTH = 4.0
 # and the comparisons they need stay within the budget.
 FINISH_PENDING_ROWS = 50_000
 FINISH_PAIR_BUDGET = 200_000_000
+SMALL_PROBE_ROWS = 200_000
 SCORE_PREFIX = 64
 
 
@@ -327,12 +328,7 @@ class DensityPeaks:
                                           F.col("min_id").alias("b_min_id"), F.col("max_id").alias("b_max_id"))
                     j = build.join(F.broadcast(probe), on=GROUP).filter(F.col("b_rho") > F.col("a_rho"))
                     j = j.withColumn("d", euclid(F.col("a_x"), F.col("a_y"), F.col("b_x"), F.col("b_y")))
-                    step = j.groupBy(GROUP, F.col("a_sid").alias("sid")).agg(F.min(F.struct(
-                        F.col("d").alias("d"), tie("b_min_id", "b_max_id").alias("t"),
-                        F.col("b_sid").alias("psid"), pid("b_min_id", "b_max_id").alias("pid"))).alias("c")
-                    ).select(GROUP, "sid", F.col("c.psid").alias("parent_sid"), F.col("c.pid").alias("parent_id"),
-                             F.col("c.d").alias("delta"))
-                    resolved.append(cut_lineage(step))
+                    resolved.append(cut_lineage(nearest_candidate(j, highest, n_pending)))
                     break
             radius = {g: v * PARENT_RADIUS_GROWTH for g, v in radius.items()}
             params = _group_table(self.spark, {g: {"_width": v} for g, v in radius.items()}, "_width double")
@@ -348,12 +344,7 @@ class DensityPeaks:
             j = j.filter(F.col("b_rho") > F.col("a_rho")).withColumn(
                 "d", euclid(F.col("a_x"), F.col("a_y"), F.col("b_x"), F.col("b_y"))
             ).filter(F.col("d") <= F.col("a_width"))
-            step = j.groupBy(GROUP, F.col("a_sid").alias("sid")).agg(F.min(F.struct(
-                F.col("d").alias("d"), tie("b_min_id", "b_max_id").alias("t"),
-                F.col("b_sid").alias("psid"), pid("b_min_id", "b_max_id").alias("pid"))).alias("c")
-            ).select(GROUP, "sid", F.col("c.psid").alias("parent_sid"), F.col("c.pid").alias("parent_id"),
-                     F.col("c.d").alias("delta"))
-            step = cut_lineage(step)
+            step = cut_lineage(nearest_candidate(j, highest, n_pending))
             resolved.append(step)
             pending = cut_lineage(pending.join(step.select(GROUP, "sid"), on=[GROUP, "sid"], how="left_anti"))
         dm = _group_table(self.spark, {g: {"dmax": dmax[g]} for g in groups}, "dmax double")
@@ -493,6 +484,30 @@ class DensityPeaks:
 # ---------------------------------------------------------------------------
 
 
+def nearest_candidate(cand: DataFrame, highest: bool, probes: int) -> DataFrame:
+    """Per probe site ``a_sid``: the nearest candidate, distance ties to the highest (or lowest) point id.
+
+    Uses only fixed-width aggregates, which Spark runs as hash aggregations:
+    the least distance per probe (combined map-side), a broadcast join of that
+    small table back to the candidates, then the tie-break among the few
+    candidates at exactly that distance. ``probes`` bounds the broadcast side.
+    """
+    cand = cand.select(GROUP, "a_sid", "d", "b_sid", "b_min_id", "b_max_id").persist()
+    best = cand.groupBy(GROUP, "a_sid").agg(F.min("d").alias("_bd"))
+    if probes <= SMALL_PROBE_ROWS:
+        best = F.broadcast(best)
+    at = cand.join(best, on=[GROUP, "a_sid"]).filter(F.col("d") == F.col("_bd"))
+    pick = F.max_by if highest else F.min_by
+    key = "b_max_id" if highest else "b_min_id"
+    out = at.groupBy(GROUP, F.col("a_sid").alias("sid")).agg(
+        pick("b_sid", key).alias("parent_sid"),
+        (F.max(key) if highest else F.min(key)).alias("parent_id"),
+        F.min("d").alias("delta"))
+    out = cut_lineage(out)
+    cand.unpersist()
+    return out
+
+
 def _weighted_pairs_within(sites: DataFrame, width: DataFrame) -> DataFrame:
     """Unordered pairs of distinct sites within their group's ``_width``: grp, d, wt."""
     s = sites.join(width, on=GROUP)
