@@ -1,8 +1,8 @@
 """Session helpers: building a local session and finding shared storage.
 
 On a cluster the session is given and ``spark.checkpoint.dir`` names a shared
-folder; iterative jobs cut their lineage there. Only when that setting is
-absent (a local run or a test) do we pick a private folder ourselves.
+folder; iterative jobs cut their lineage there. Only a local session without
+that setting gets a private folder.
 """
 
 from __future__ import annotations
@@ -40,16 +40,18 @@ def local_session(cores: int = 8, app: str = "tidewater", extra: dict | None = N
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up for ``DataFrame.checkpoint``.
 
-    Uses ``spark.checkpoint.dir`` when the session has it. Otherwise (local runs
-    and tests only) a fresh private folder is created and recorded in the
-    session so later calls reuse it.
+    In this order: the setting ``spark.checkpoint.dir``, the folder the context
+    already has, and on a local master a fresh private folder. On a cluster
+    without either, every executor would write to its own disk, so this fails.
     """
-    path = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    path = spark.conf.get(CHECKPOINT_KEY, None) or current
     if not path:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="tidewater-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, path)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
+    if current is None:
         sc.setCheckpointDir(path)
     return path
 
@@ -64,13 +66,9 @@ def output_dir(spark: SparkSession) -> str:
     """Folder for a job's side outputs (run folders, reports, models).
 
     Taken from the session setting ``spark.tidewater.output.dir``; without it, a
-    folder beside the checkpoints is used.
+    folder ``outputs`` under the checkpoint folder is used.
     """
-    path = spark.conf.get(OUTPUT_KEY, None)
-    if not path:
-        path = os.path.join(checkpoint_dir(spark), "outputs")
-        spark.conf.set(OUTPUT_KEY, path)
-    return path
+    return spark.conf.get(OUTPUT_KEY, None) or os.path.join(checkpoint_dir(spark), "outputs")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
