@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.decontamination import find_overlaps
+from tidewater.llm.line_dedup import repeated_lines
 from tidewater.llm.mixing import mix_documents
 from tidewater.llm.near_duplicates import near_duplicate_components
 from tidewater.llm.personal_data import PATTERNS, sanitise
 from tidewater.llm.quality import measure_documents, with_verdicts
+from tidewater.llm.repeated_passages import remove_repeated_passages
 from tidewater.llm.token_counts import count_tokens, default_tokenizer
 from tidewater.llm.token_store import read_token_store, write_token_store
 from tidewater.llm.toxicity import fit_sentence_model, labelled_sample, score_toxicity
@@ -78,3 +80,15 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
     found = near_duplicate_components(read_table(spark, folder, "documents"), words=3, percent=85)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere too."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines, counted from 0, that each document loses because an earlier line has nearly the same words."""
+    return repeated_lines(read_table(spark, folder, "documents")).groupBy("row", "doc_id").agg(
+        F.count("*").alias("n_removed"), F.sort_array(F.collect_list("at")).alias("removed_lines")).drop("row")
