@@ -19,7 +19,7 @@ from tidewater.session import cut_lineage
 
 GOLDEN = (math.sqrt(5) - 1) / 2
 BLOCK_WORDS = 4096
-RUN_ROWS = 10_000  # documents or slots that one running sum goes over
+RUN_ROWS = 1_000  # documents or slots that one running sum goes over
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -102,7 +102,7 @@ def mix_documents(
     plan, edge, all_words = [], 0.0, max(sum(targets.values()), 1.0)
     for i, s in enumerate(names):
         share = targets[s] / all_words
-        plan.append((i, s, sizes[s], targets[s], round(targets[s]), edge, edge + share, max(1, totals[s][1] // RUN_ROWS)))
+        plan.append((i, s, sizes[s], targets[s], round(targets[s]), edge, edge + share, totals[s][1] // RUN_ROWS + 1))
         edge += share
     sources = F.broadcast(spark.createDataFrame(
         plan, "src int, name string, source_size long, target double, quota long, low double, high double, runs long"))

@@ -26,9 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import cut_lineage
+from tidewater.llm.tables import stored
 
 SEED_BYTES = 64
+SMALL_RUNS = 2_000_000  # runs, at 16 bytes each, that may be sent to every executor
 BLOCK_BYTES = 1 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 RUNS = "row long, seed long, rank long, start int, n int"
@@ -121,18 +122,20 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     character. Null and empty texts have nothing to remove; equal rows remove each other.
     """
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row"))
-    runs = cut_lineage(find_runs(named, length))
-    ranked = runs.groupBy("seed", "rank").agg(F.count("*").alias("times"), F.min("row").alias("first_row"), F.min("n").alias("n"))
+    runs = stored(find_runs(named, length), "runs")
+    ranked = runs.groupBy("seed", "rank").agg(F.count("*").alias("times"), F.min("row").alias("first_row"))
     seeds = ranked.groupBy("seed").agg(F.count("*").alias("kinds"), F.max("times").alias("most"))
     seeds = seeds.filter("kinds > 1 or most > 1")
-    ranked = cut_lineage(ranked.join(seeds.select("seed", "kinds"), "seed").select("rank", "times", "first_row", "kinds"))
-    live = cut_lineage(runs.join(ranked, "rank").select(
+    ranked = stored(ranked.join(seeds.select("seed", "kinds"), "seed").select("rank", "times", "first_row", "kinds"), "ranked")
+    live = stored(runs.select("row", "rank", "start", "n").join(ranked, "rank").select(
         "row", "start", "n", (F.col("times") > 1).alias("whole"),
         # One copy of a repeated run speaks for it where its seed has other runs.
-        ((F.col("kinds") > 1) & ((F.col("times") == 1) | (F.col("row") == F.col("first_row")))).alias("edge")))
+        ((F.col("kinds") > 1) & ((F.col("times") == 1) | (F.col("row") == F.col("first_row")))).alias("edge")), "live-runs")
     edges = live.filter("edge").groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("e")).select(
         "row", F.col("e.start").alias("starts"), F.col("e.n").alias("sizes"))
-    strings = cut_lineage(_strings_of(named.join(edges, "row").select("row", "text", "starts", "sizes"), length))
+    if live.filter("edge").count() <= SMALL_RUNS:
+        edges = F.broadcast(edges)
+    strings = stored(_strings_of(named.join(edges, "row").select("row", "text", "starts", "sizes"), length), "edge-strings")
     repeated = strings.groupBy("rank").agg(F.count("*").alias("times")).filter("times > 1").select("rank")
     covered = (
         live.filter("whole").select("row", "start", "n")
