@@ -75,6 +75,8 @@ class _ElementText(HTMLParser):
     def handle_endtag(self, tag):
         if not self.found or self.closed:
             return
+        if tag in BLOCK_TAGS:
+            self._space()
         if tag in SKIPPED_TAGS:
             self.skipping = max(0, self.skipping - 1)
         elif tag == self.tag:

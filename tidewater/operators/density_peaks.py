@@ -59,7 +59,6 @@ PARENT_RADIUS_GROWTH = 4.0
 FINISH_PENDING_ROWS = 50_000
 FINISH_PAIR_BUDGET = 200_000_000
 SMALL_PROBE_ROWS = 200_000
-SCORE_PREFIX = 64
 
 
 class ClusteringError(ValueError):
@@ -388,15 +387,11 @@ class DensityPeaks:
             for gi in groups.values():
                 gi.k = int(self.fixed_k)
             return self.info
-        prefix = SCORE_PREFIX
-        todo = set(groups)
-        while todo:
-            est = estimate_k(self._ranks.filter(F.col(GROUP).isin(list(todo))), prefix, counts)
-            for g, k in est.items():
-                if k is not None:
-                    groups[g].k = k
-                    todo.discard(g)
-            prefix *= 4
+        for g, k in estimate_k(self._ranks).collect():
+            if g in groups:
+                groups[g].k = int(k)
+        for gi in groups.values():
+            gi.k = gi.k or 2
         return self.info
 
     # --------------------------------------------------------------- centres
@@ -408,9 +403,8 @@ class DensityPeaks:
         groups = self._ok_groups()
         if not self.conv.estimate_k:
             short = [g for g, gi in groups.items() if gi.distinct_scores < gi.k]
-            if short:
-                raise ClusteringError(
-                    f"fewer than k={self.fixed_k} distinct centre scores in: {', '.join(sorted(short))}")
+            for g in short:
+                groups.pop(g).error = f"fewer than {self.fixed_k} distinct centre scores"
         ks = _group_table(self.spark, {g: {"k": info[g].k} for g in groups}, "k int")
         c = self.graph().join(ks, on=GROUP).filter(F.col("rank") <= F.col("k"))
         c = c.withColumn("cluster", (F.col("rank") - 1 + self.conv.first_label).cast("int"))
@@ -540,10 +534,13 @@ def search_radius(sites: DataFrame, info: dict[str, GroupInfo], targets: dict[st
     """
     spark = sites.sparkSession
     spans = {g: max(info[g].maxx - info[g].minx, info[g].maxy - info[g].miny, 1e-300) for g in targets}
-    params = _group_table(spark, {g: {"_span": v} for g, v in spans.items()}, "_span double")
+    # Cells are counted from the group's corner, or far-away coordinates would overflow their numbers.
+    params = _group_table(spark, {g: {"_span": v, "_minx": info[g].minx, "_miny": info[g].miny} for g, v in spans.items()},
+                          "_span double, _minx double, _miny double")
     top = RADIUS_LEVELS - 2
     s = sites.join(params, on=GROUP).select(
-        GROUP, "x", "y", "w", "_span", F.explode(F.sequence(F.lit(0), F.lit(RADIUS_LEVELS))).alias("lv"))
+        GROUP, (F.col("x") - F.col("_minx")).alias("x"), (F.col("y") - F.col("_miny")).alias("y"), "w", "_span",
+        F.explode(F.sequence(F.lit(0), F.lit(RADIUS_LEVELS))).alias("lv"))
     cell = F.col("_span") * F.pow(F.lit(2.0), (F.col("lv") - top).cast("double")) / math.sqrt(2.0)
     per_cell = s.groupBy(GROUP, "lv", F.floor(F.col("x") / cell).alias("cx"), F.floor(F.col("y") / cell).alias("cy")) \
         .agg(F.sum("w").cast("double").alias("cw"))
@@ -686,42 +683,29 @@ def diameters(sites: DataFrame, info: dict[str, GroupInfo], grid: int = 32) -> d
     return {g: max(lower[g], float(got.get(g) or 0.0)) for g in info}
 
 
-def estimate_k(ranked: DataFrame, prefix: int, distinct: dict) -> dict[str, int | None]:
-    """First-peak cluster count per group from the top ``prefix`` distinct scores.
+def estimate_k(ranked: DataFrame) -> DataFrame:
+    """First-peak cluster count per group: ``grp, k``.
 
-    ``ranked`` holds grp, gamma, rank (1 = highest). Returns None for a group
-    whose peak cannot be decided within the prefix.
+    ``ranked`` holds grp, gamma, rank (1 = highest) for all distinct scores.
+    Neighbouring scores meet by joins on the rank, so a group's scores are
+    never gathered in one task. A group without a peak has two clusters.
     """
-    from pyspark.sql.window import Window
 
-    top = ranked.filter(F.col("rank") <= prefix).select(GROUP, (F.col("rank") - 1).alias("i"), "gamma")
-    w = Window.partitionBy(GROUP).orderBy("i")
-    top = top.withColumn("g1", F.lead("gamma", 1).over(w))
-    top = top.join(F.broadcast(ranked.sparkSession.createDataFrame(
-        [(g, int(v)) for g, v in distinct.items()], f"{GROUP} string, D long")), on=GROUP)
+    def beside(df: DataFrame, value: str, name: str, step: int) -> DataFrame:
+        """Adds ``name``, the ``value`` of the row ``step`` places further on; null beyond the ends."""
+        other = df.select(GROUP, (F.col("i") - step).alias("i"), F.col(value).alias(name))
+        return df.join(other, [GROUP, "i"], "left")
+
+    scores = ranked.select(GROUP, (F.col("rank") - 1).alias("i"), "gamma")
     # s_i = g_i - g_(i+1); 0 for the last distinct score.
-    top = top.withColumn("s", F.when(F.col("i") == F.col("D") - 1, F.lit(0.0))
-                         .otherwise(F.col("gamma") - F.col("g1")))
-    top = top.withColumn("s1", F.lead("s", 1).over(w))
+    gaps = beside(scores, "gamma", "next", 1).select(
+        GROUP, "i", F.coalesce(F.col("gamma") - F.col("next"), F.lit(0.0)).alias("s"))
     # r_i = s_i / s_(i+1); 0 for the last or when s_(i+1) is 0.
-    top = top.withColumn("r", F.when((F.col("i") == F.col("D") - 1) | (F.col("s1") == 0), F.lit(0.0))
-                         .otherwise(F.col("s") / F.col("s1")))
-    top = top.withColumn("r_prev", F.lag("r", 1).over(w)).withColumn("r_next", F.lead("r", 1).over(w))
-    complete = F.col("D") <= prefix
-    decidable = complete | (F.col("i") <= prefix - 4)
-    peak = (F.col("i") > 0) & (F.col("i") < F.col("D") - 1) & (F.col("r") > F.col("r_prev")) \
-        & (F.col("r") > F.col("r_next")) & decidable
-    first = top.filter(peak).groupBy(GROUP).agg(F.min("i").alias("i"))
-    found = dict(first.collect())  # one row per group
-    out: dict[str, int | None] = {}
-    for g, d in distinct.items():
-        if g in found:
-            out[g] = int(found[g]) + 2
-        elif int(d) <= prefix:
-            out[g] = 2
-        else:
-            out[g] = None
-    return out
+    ratios = cut_lineage(beside(gaps, "s", "next", 1).select(
+        GROUP, "i", F.when(F.col("next") != 0, F.col("s") / F.col("next")).otherwise(0.0).alias("r")))
+    sided = beside(beside(ratios, "r", "r_next", 1).select(GROUP, "i", "r", "r_next"), "r", "r_prev", -1)
+    peak = F.when((F.col("r") > F.col("r_prev")) & (F.col("r") > F.col("r_next")), F.col("i"))
+    return sided.groupBy(GROUP).agg((F.coalesce(F.min(peak), F.lit(0)) + 2).cast("int").alias("k"))
 
 
 def cluster_points(points: DataFrame, percent: int = 30, conventions: Conventions = AUTO,

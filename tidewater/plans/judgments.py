@@ -221,7 +221,7 @@ def written_year(date: F.Column) -> F.Column:
     """Year of a date written in Chinese numerals ('二〇一四年…' is 2014); NULL if unreadable."""
     head = F.substring(date, 1, 4)
     digits = F.translate(head, CHINESE_DIGITS, "0123456789")
-    return F.when(digits.rlike(r"^[0-9]{4}$"), digits.cast("int"))
+    return F.when(head.rlike(f"^[{CHINESE_DIGITS}]{{4}}$"), digits.cast("int"))
 
 
 def yearly_case_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +260,7 @@ def incremental_case_extraction(spark: SparkSession, folder: str) -> DataFrame:
 
     key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
     stream = CaseExtractionStream(spark, os.path.join(output_dir(spark), "case_stream", key))
-    stream.run(folder, name_glob=f"{PAGES}.parquet")
+    stream.run(os.path.join(folder, f"{PAGES}.parquet"))
     records = stream.records()
     if records is None:
         records, _ = J.extract(spark.createDataFrame([], PAGE_SCHEMA))

@@ -174,15 +174,20 @@ def cutoff_sweep(spark: SparkSession, folder: str, percents=SWEEP_PERCENTS) -> D
 
 def fixed_k_clusters(spark: SparkSession, folder: str, k: int = 2, percent: int = 20,
                      out_root: str | None = None) -> DataFrame:
-    """Cluster each space-separated file with a given k and the single-machine conventions."""
+    """Cluster each space-separated file with a given k and the single-machine conventions.
+
+    Files without two distinct points, or with fewer than k distinct centre scores, are
+    listed under ``failed`` beside the label files.
+    """
     points = parse_delimited_points(_lines(spark, folder)).filter(F.col("file_name").endswith(".txt"))
     job = DensityPeaks(_grouped(points), percent=percent, conventions=LOCAL, k=k)
-    bad = [g for g, gi in job.cutoffs().items() if gi.error]
-    if bad:
-        raise dp.ClusteringError(f"no non-zero distance in: {', '.join(sorted(bad))}")
     labels = _ungroup(job.point_labels()).select("file_name", "id", "cluster")
     root = out_root or os.path.join(output_dir(spark), "fixed_k_clusters")
     write_label_files(root, labels)
+    failed = [(g, gi.error) for g, gi in job.info.items() if gi.error]
+    if failed:
+        # Files that cannot be clustered are reported, the rest are kept.
+        spark.createDataFrame(failed, "file_name string, error string").write.mode("append").parquet(os.path.join(root, "failed"))
     return labels
 
 

@@ -144,8 +144,9 @@ def mooring_decision_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mooring_drill_down(spark: SparkSession, folder: str, cluster: int = DRILL_CLUSTER) -> DataFrame:
-    """Sub-cluster of every member of one mooring cluster, re-clustered on its own."""
-    _, labels = MooringJob(spark, folder).drill((cluster,))
+    """Sub-cluster of every member of one mooring cluster, re-clustered on its own and saved as a run folder."""
+    job, labels = MooringJob(spark, folder).drill((cluster,))
+    write_cluster_run(os.path.join(output_dir(spark), "mooring_drill_down"), labels, job.summary(), job.points)
     return labels.select("id", F.col("cluster").alias("sub_cluster"))
 
 
@@ -199,7 +200,7 @@ def position_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     root = os.path.join(output_dir(spark), "position_stream", _folder_key(folder))
     stream = PositionStream(spark, root)
-    stream.run(folder, name_glob=f"{REPORTS}.parquet")
+    stream.run(os.path.join(folder, f"{REPORTS}.parquet"))
     return stream.positions()
 
 

@@ -221,7 +221,7 @@ def _scoring_stream(spark: SparkSession, folder: str):
 
     root = os.path.join(output_dir(spark), "feature_stream", _folder_key(folder))
     stream = ScoringStream(spark, root, scoring_model(spark, folder))
-    stream.run(folder, name_glob=f"{LINES}.parquet")
+    stream.run(os.path.join(folder, f"{LINES}.parquet"))
     return stream
 
 
