@@ -12,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.grid import maybe_broadcast
+from tidewater.session import cut_lineage
+
+SMALL_ROWS = 1_000_000
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 HOST_LIMIT = 0.5
@@ -96,7 +100,17 @@ def apply_quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     """``docs`` with the ``q_`` measures, ``q_failed``, ``q_host_rate`` and ``q_kept``.
 
     Repeated rows are judged alike and stay; other columns stay, unless they
-    start with ``q_``. An empty table gives an empty result. Texts are read
-    twice, once for the hosts and once for the verdicts, and never shuffled.
+    start with ``q_``. An empty table gives an empty result. The measured rows
+    are written before hosts are judged: a filter pushed below the measures
+    would take them again for every word.
     """
-    return with_verdicts(measure_documents(docs.select(*[c for c in docs.columns if not c.startswith("q_")])), host)
+    return with_verdicts(cut_lineage(measure_documents(docs.select(*[c for c in docs.columns if not c.startswith("q_")]))), host)
+
+
+def remove_failing(docs: DataFrame, host: str = "source") -> DataFrame:
+    """``docs`` without the documents that ``apply_quality_rules`` doesn't keep; no text is written or shuffled for it."""
+    row = F.xxhash64("doc_id", "text", host)
+    measured = cut_lineage(measure_documents(docs.select(row.alias("_row"), "text", host)).drop("text"))
+    failing = cut_lineage(with_verdicts(measured, host).filter("not q_kept").select("_row").distinct())
+    failing, _ = maybe_broadcast(failing, SMALL_ROWS)
+    return docs.join(failing, row == F.col("_row"), "left_anti")

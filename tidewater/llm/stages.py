@@ -9,7 +9,7 @@ from tidewater.llm.decontamination import remove_contaminated
 from tidewater.llm.jobs import END_ID
 from tidewater.llm.mixing import mix_documents
 from tidewater.llm.near_duplicates import near_duplicate_components
-from tidewater.llm.quality import apply_quality_rules
+from tidewater.llm.quality import remove_failing
 from tidewater.llm.token_counts import default_tokenizer
 from tidewater.llm.token_store import read_token_store, write_token_store
 from tidewater.session import cut_lineage, read_table, scratch_path
@@ -17,7 +17,7 @@ from tidewater.session import cut_lineage, read_table, scratch_path
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules and whose host does."""
-    return apply_quality_rules(docs).filter("q_kept").select(docs.columns)
+    return remove_failing(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
