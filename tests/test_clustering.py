@@ -75,6 +75,26 @@ def test_grid_matches_brute_force(spark, blobs, conv, offset, highest):
             assert i in {r["id"] for r in job.points.join(job.centers(), on=[dp.GROUP, "x", "y"]).collect()}
 
 
+@pytest.mark.parametrize("highest", [True, False])
+def test_nearest_denser_site_at_any_distance(spark, highest):
+    """A tight crowd, a sparse one far away, a lone outlier and equal distances, all searched at once."""
+    rng = np.random.default_rng(5)
+    xy = np.vstack([rng.normal((120, 30), 1e-5, (150, 2)), rng.uniform(-50, 50, (60, 2)), [[181.0, 0.0]],
+                    [[0.0, 80.0], [1.0, 80.0], [-1.0, 80.0], [0.0, 81.0]]])
+    rho = rng.integers(0, 40, len(xy))
+    rho[-4:] = 41, 42, 42, 42
+    rows = [("g", i, float(x), float(y), int(r), i, i) for i, ((x, y), r) in enumerate(zip(xy, rho, strict=True))]
+    dens = spark.createDataFrame(
+        rows, f"{dp.GROUP} string, sid long, x double, y double, rho_units long, min_id long, max_id long").withColumn("rho_units", F.col("rho_units").cast("decimal(38,0)"))
+    found = {r.sid: (r.parent_sid, r.delta) for r in dp.nearest_denser_sites(
+        dens, dens.filter("rho_units < 42"), highest, len(rows)).collect()}
+    assert len(found) == int((rho < 42).sum())
+    for i, (parent, delta) in found.items():
+        d = np.where(rho > rho[i], np.sqrt(((xy - xy[i]) ** 2).sum(axis=1)), np.inf)
+        ties = np.flatnonzero(d == d.min())
+        assert (parent, delta) == (ties.max() if highest else ties.min(), pytest.approx(d.min(), rel=1e-12))
+
+
 def test_summary_sizes_sum(spark, blobs):
     job = DensityPeaks(points_frame(spark, blobs), percent=30)
     rows = job.summary().collect()

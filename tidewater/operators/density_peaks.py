@@ -13,11 +13,10 @@ own, all groups in the same jobs. The steps:
    decimals, so ties are exact. The rounded kernel is zero beyond 4.63 dc, so
    a grid of that width loses nothing.
 4. The parent of a point is its nearest strictly denser point. Found within
-   the density radius it is final; the rest search again with a radius four
-   times larger, against only points denser than the least dense of them.
+   the density radius it is final; the rest descend a hierarchy of cells that
+   know their greatest density, and meet only the sites of the cells left.
 5. Scores ``gamma = delta / dmax * rho / max(rho)``, the first local peak of
-   the ratio of successive score gaps (over a prefix of the sorted distinct
-   scores) gives the cluster count k, the points holding the k highest scores
+   the ratio of successive gaps between the sorted distinct scores gives the cluster count k, the points holding the k highest scores
    are centres, and every other point inherits a label by pointer jumping up
    its parent chain.
 
@@ -31,13 +30,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.columns import euclid
 from tidewater.operators.grid import (
-    FULL_NEIGHBOURHOOD,
     HALF_NEIGHBOURHOOD,
     maybe_broadcast,
     neighbour_join,
@@ -53,11 +51,10 @@ KERNEL_REACH = 4.63
 RHO_TYPE = T.DecimalType(38, 0)
 HISTOGRAM_BUCKETS = 1024
 EXACT_TAIL_ROWS = 20_000
-PARENT_RADIUS_GROWTH = 4.0
-# Unresolved parents are finished by one broadcast comparison once this few remain
-# and the comparisons they need stay within the budget.
-FINISH_PENDING_ROWS = 50_000
-FINISH_PAIR_BUDGET = 200_000_000
+# The parent search cuts a group's extent into 2 ** CELL_BITS cells a side at its finest, LEVEL_BITS at a time.
+CELL_BITS = 24
+LEVEL_BITS = 3
+FEW_SITES = 32  # candidate sites for each searching one, on average, from which cells are not cut further
 SMALL_PROBE_ROWS = 200_000
 
 
@@ -313,39 +310,8 @@ class DensityPeaks:
         pending = dens.filter(F.col("rho_units") < F.col("max_rho_units")).join(
             found.select(GROUP, "sid"), on=[GROUP, "sid"], how="left_anti")
         pending = cut_lineage(pending.select(GROUP, "sid", "x", "y", "rho_units"))
-        radius = {g: gi.dc * KERNEL_REACH for g, gi in groups.items()}
-        while (n_pending := pending.count()) > 0:
-            floor_rho = pending.groupBy(GROUP).agg(F.min("rho_units").alias("_floor"))
-            if n_pending <= FINISH_PENDING_ROWS:
-                denser = dens.join(F.broadcast(floor_rho), on=GROUP).filter(F.col("rho_units") > F.col("_floor"))
-                if n_pending * denser.count() <= FINISH_PAIR_BUDGET:
-                    # Few points left: compare each with every denser site of its group in one pass.
-                    probe = pending.select(GROUP, F.col("sid").alias("a_sid"), F.col("x").alias("a_x"),
-                                           F.col("y").alias("a_y"), F.col("rho_units").alias("a_rho"))
-                    build = denser.select(GROUP, F.col("sid").alias("b_sid"), F.col("x").alias("b_x"),
-                                          F.col("y").alias("b_y"), F.col("rho_units").alias("b_rho"),
-                                          F.col("min_id").alias("b_min_id"), F.col("max_id").alias("b_max_id"))
-                    j = build.join(F.broadcast(probe), on=GROUP).filter(F.col("b_rho") > F.col("a_rho"))
-                    j = j.withColumn("d", euclid(F.col("a_x"), F.col("a_y"), F.col("b_x"), F.col("b_y")))
-                    resolved.append(cut_lineage(nearest_candidate(j, highest, n_pending)))
-                    break
-            radius = {g: v * PARENT_RADIUS_GROWTH for g, v in radius.items()}
-            params = _group_table(self.spark, {g: {"_width": v} for g, v in radius.items()}, "_width double")
-            probe = with_cell(pending.join(params, on=GROUP), "x", "y", "_width", "a_").select(
-                GROUP, F.col("sid").alias("a_sid"), F.col("x").alias("a_x"), F.col("y").alias("a_y"),
-                F.col("rho_units").alias("a_rho"), F.col("_width").alias("a_width"), "a_cx", "a_cy")
-            build = dens.join(F.broadcast(floor_rho), on=GROUP).filter(F.col("rho_units") > F.col("_floor"))
-            build = with_cell(build.join(params, on=GROUP), "x", "y", "_width", "b_").select(
-                GROUP, F.col("sid").alias("b_sid"), F.col("x").alias("b_x"), F.col("y").alias("b_y"),
-                F.col("rho_units").alias("b_rho"), F.col("min_id").alias("b_min_id"),
-                F.col("max_id").alias("b_max_id"), "b_cx", "b_cy")
-            j = neighbour_join(probe, build, GROUP, ("a_cx", "a_cy"), ("b_cx", "b_cy"), "b_sid", FULL_NEIGHBOURHOOD)
-            j = j.filter(F.col("b_rho") > F.col("a_rho")).withColumn(
-                "d", euclid(F.col("a_x"), F.col("a_y"), F.col("b_x"), F.col("b_y"))
-            ).filter(F.col("d") <= F.col("a_width"))
-            step = cut_lineage(nearest_candidate(j, highest, n_pending))
-            resolved.append(step)
-            pending = cut_lineage(pending.join(step.select(GROUP, "sid"), on=[GROUP, "sid"], how="left_anti"))
+        if n_pending := pending.count():
+            resolved.append(nearest_denser_sites(dens, pending, highest, n_pending))
         dm = _group_table(self.spark, {g: {"dmax": dmax[g]} for g in groups}, "dmax double")
         root_rows = roots.join(dm, on=GROUP).select(
             GROUP, "sid", F.lit(None).cast("long").alias("parent_sid"),
@@ -502,6 +468,48 @@ def nearest_candidate(cand: DataFrame, highest: bool, probes: int) -> DataFrame:
     return out
 
 
+def nearest_denser_sites(dens: DataFrame, pending: DataFrame, highest: bool, probes: int) -> DataFrame:
+    """Per site of ``pending``: the nearest denser site of its group, at any distance.
+
+    Descends a hierarchy of cells that know their greatest density and the
+    bounding box of their sites. At each level a site keeps the cells that hold
+    something denser and are no farther than the far corner of the best of them,
+    so few cells per site remain and no site is compared with a whole region.
+    """
+    box = dens.groupBy(GROUP).agg(
+        F.min("x").alias("_x0"), F.min("y").alias("_y0"),
+        (F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y")) / 2**CELL_BITS).alias("_side"))
+
+    def cell(axis: str) -> Column:
+        return F.least(F.floor((F.col(axis) - F.col(f"_{axis}0")) / F.col("_side")), F.lit(2**CELL_BITS - 1)).cast("long")
+
+    placed = cut_lineage(dens.join(box, GROUP).select(
+        GROUP, F.col("sid").alias("b_sid"), F.col("x").alias("b_x"), F.col("y").alias("b_y"), F.col("rho_units").alias("b_rho"),
+        F.col("min_id").alias("b_min_id"), F.col("max_id").alias("b_max_id"), cell("x").alias("_fx"), cell("y").alias("_fy")))
+    searching = [GROUP, "a_sid", "a_x", "a_y", "a_rho"]
+    open_cells = pending.select(GROUP, "sid", "x", "y", "rho_units").toDF(*searching).withColumns({"_cx": F.lit(0), "_cy": F.lit(0)})
+    own = Window.partitionBy(GROUP, "a_sid")
+    for shift in range(CELL_BITS - LEVEL_BITS, -1, -LEVEL_BITS):
+        cells, _ = maybe_broadcast(placed.groupBy(
+            GROUP, F.shiftright("_fx", shift).alias("_nx"), F.shiftright("_fy", shift).alias("_ny")).agg(
+            F.max("b_rho").alias("_rho"), F.count("*").alias("_n"), F.min("b_x").alias("_left"), F.max("b_x").alias("_right"),
+            F.min("b_y").alias("_low"), F.max("b_y").alias("_high"),
+        ).withColumns({"_cx": F.shiftright("_nx", LEVEL_BITS), "_cy": F.shiftright("_ny", LEVEL_BITS)}))
+        met = open_cells.select(*searching, "_cx", "_cy").join(cells, [GROUP, "_cx", "_cy"]).filter("_rho > a_rho").select(
+            *searching, F.col("_nx").alias("_cx"), F.col("_ny").alias("_cy"), "_n",
+            F.expr("hypot(greatest(_left - a_x, a_x - _right, 0), greatest(_low - a_y, a_y - _high, 0))").alias("_near"),
+            F.expr("hypot(greatest(a_x - _left, _right - a_x), greatest(a_y - _low, _high - a_y))").alias("_far"))
+        # The margin keeps cells at exactly the best distance in spite of rounding.
+        open_cells = cut_lineage(met.withColumn("_best", F.min("_far").over(own)).filter("_near <= _best * (1 + 1e-9)").select(
+            *searching, "_cx", "_cy", "_n"))
+        if open_cells.agg(F.sum("_n")).first()[0] <= FEW_SITES * probes:
+            break
+    sites = placed.withColumns({"_cx": F.shiftright("_fx", shift), "_cy": F.shiftright("_fy", shift)})
+    found = open_cells.join(sites, [GROUP, "_cx", "_cy"]).filter("b_rho > a_rho").withColumn(
+        "d", euclid(F.col("a_x"), F.col("a_y"), F.col("b_x"), F.col("b_y")))
+    return nearest_candidate(found, highest, probes)
+
+
 def _weighted_pairs_within(sites: DataFrame, width: DataFrame) -> DataFrame:
     """Unordered pairs of distinct sites within their group's ``_width``: grp, d, wt."""
     s = sites.join(width, on=GROUP)
