@@ -128,7 +128,14 @@ def test_near_duplicates_equal_all_pairs(docs, rows, empty):
     assert near_duplicate_components(empty).count() == 0
 
 
-def test_repeated_passages_equal_every_string(docs, rows, empty):
+def test_repeated_passages_equal_every_string(spark, docs, rows, empty):
+    # Made-up near copies that differ in one letter only, each time by another pair of similar bytes.
+    rng = random.Random(5)
+    near = []
+    for i, (a, b) in enumerate(["пр", "ос", ("19", "0v")]):
+        start, end = ("".join(rng.choices("абвгдежз ", k=90)) for _ in range(2))
+        near += [(800 + 2 * i, start + a + end, None, 1, ""), (801 + 2 * i, start + b + end, None, 1, "")]
+    rows, docs = rows + near, docs.unionByName(spark.createDataFrame(near, SCHEMA))
     data = [(r[0], (r[1] or "").encode()) for r in rows]
     seen = Counter(t[i : i + 200] for _, t in data for i in range(len(t) - 199))
     expected = Counter()

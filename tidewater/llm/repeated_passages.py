@@ -42,9 +42,20 @@ def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _byte_ranks() -> np.ndarray:
+    """A well-mixed rank for each byte; pairs of small numbers would collide."""
+    x = np.arange(1, 257, dtype=np.uint64) * ODD
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+BYTE_RANKS = _byte_ranks()
+
+
 def _ranks(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Ranks of all strings of ``SEED_BYTES`` and of ``length`` bytes, by doubling."""
-    rank, size, seeds = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1), 1, None
+    rank, size, seeds = BYTE_RANKS[np.frombuffer(data, np.uint8)], 1, None
     while size * 2 <= length:
         rank = _pair(rank[:-size], rank[size:])
         size *= 2
