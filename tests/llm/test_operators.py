@@ -95,6 +95,16 @@ def test_mix_meets_targets_and_repeats(docs, rows, empty):
     assert capped_targets({"a": 10, "b": 1000}, {"a": 3.0, "b": 1.0}, 1500, 2) == {"a": 20.0, "b": 1480.0}
 
 
+def test_mix_gives_a_tiny_source_its_target(spark):
+    rows = [(i, "word " * 200, f"large{i % 5}") for i in range(100)] + [(100 + i, "one two three", f"tiny{i}") for i in range(6)]
+    found = mix_documents(
+        spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=lambda s: dict.fromkeys(s, 1.0), block_words=50).collect()
+    assert {r.source: r.taken for r in found if r.source.startswith("tiny")} == {f"tiny{i}": 6 for i in range(6)}
+    for source in {r.source for r in found}:
+        own = [r for r in found if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 1
+
+
 def test_quality_measures(docs, rows, empty):
     def measure(text):
         words = BLANK.findall(text or "")

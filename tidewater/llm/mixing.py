@@ -2,7 +2,8 @@
 
 The mix is a row of slots, each ``block_words`` long. Slot i holds the source
 whose stretch of the cumulative weights contains the i-th golden-ratio point,
-so that every stretch of the mix has nearly the target shares. Within its
+so that every stretch of the mix has nearly the target shares. A source that the
+points meet too seldom for its target gets its missing slots at the end. Within its
 source, the r-th slot takes the r-th block of the source's documents, which lie
 end to end in shuffled order; a source that must give more than it has starts
 over. Only sizes are joined, never texts.
@@ -107,15 +108,22 @@ def mix_documents(
     sources = F.broadcast(spark.createDataFrame(
         plan, "src int, name string, source_size long, target double, quota long, low double, high double, runs long"))
 
-    # Golden-ratio points leave every stretch short by a few slots at most; the spare ones are not used.
+    # Golden-ratio points leave every stretch short by a few slots at most; spare ones are not used, missing ones added.
     n_slots = math.ceil(all_words / block_words) + 64 * len(names)
     slots = (
         spark.range(n_slots).withColumn("point", (F.col("id") * GOLDEN) % 1.0).withColumn("run", F.expr(f"id div {RUN_ROWS}"))
         .join(sources, F.expr("point >= low and point < high")).withColumn("one", F.lit(1))
         .select("src", "quota", "id", "run", "one")
     )
+    slots = _running_start(slots, "src", "run", ["id"], "one", "block").select("src", "quota", "block")
+    met = slots.groupBy("src").agg(F.count("*").alias("met"))
+    missing = (
+        sources.join(met, "src", "left").withColumn("met", F.coalesce("met", F.lit(0)))
+        .withColumn("needed", F.expr(f"(quota + {block_words - 1}) div {block_words}")).filter("met < needed")
+        .select("src", "quota", F.explode(F.expr("sequence(met, needed - 1)")).alias("block"))
+    )
     slots = (
-        _running_start(slots, "src", "run", ["id"], "one", "block")
+        slots.unionByName(missing)
         .withColumn("block_start", F.col("block") * block_words)
         .withColumn("block_end", F.least(F.col("block_start") + block_words, "quota"))
         .filter("block_start < block_end").select("src", "block", "block_start", "block_end")
