@@ -206,6 +206,16 @@ def test_personal_data_and_disclosing_terms(spark, empty):
     assert sanitise(empty).count() == 0
 
 
+def test_terms_disclose_people_named_once(spark):
+    # Names, addresses and numbers are made up for the test.
+    rows = [(1, "Élodie Wu lives here\n\nand the\nnumber is +1 (555) 010-9999 here"), (2, "the number is here and lives")]
+    rows += [(10 + i, "and the number is here, lives") for i in range(100)] + [(None, "Zed lives\nhere: zed@example.org")]
+    clean = {r.doc_id: r.sanitised for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[1] == "[term] [term] lives here\n\nand the\nnumber is [phone] here"
+    assert clean[2] == rows[1][1]
+    assert clean[None] == "[term] lives\nhere: [email]"
+
+
 def test_sentence_model_finds_the_sentence(spark, docs, rows, empty):
     rng = random.Random(4)
     texts = [". ".join(prose(rng, 8).replace(".", "").replace("\n", "") for _ in range(5)) for _ in range(400)]

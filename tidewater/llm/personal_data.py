@@ -6,10 +6,13 @@ person, so the corpus itself says which do: a term t discloses an entity e if
 their pointwise mutual information reaches ``disclosure`` times the
 information of e,
 
-    log2(n_et * N / (n_e * n_t)) >= disclosure * log2(N / n_e)
+    log2(p(e|t) / p(e)) >= disclosure * log2(1 / p(e))
+    p(e) = n_e / N,  p(e|t) = (n_et + PRIOR * p(e)) / (n_t + PRIOR)
 
-with n_e, n_t and n_et the documents holding e, t and both on one line, and N all
-documents. Such terms are removed like the data itself. All of it is Spark SQL.
+with n_e, n_t and n_et the documents holding e, t and both, and N all documents.
+The prior stands for what is known of a term before it is seen, so one shared
+document says less than many, yet people named only once are covered too. Such terms
+are removed like the data itself. All of it is Spark SQL.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.tables import stored
+from tidewater.operators.grid import maybe_broadcast
 from tidewater.session import cut_lineage
 
 # Possessive repeats and the look-behinds only spare the search hopeless starts within a run of characters.
@@ -26,10 +31,10 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-TERM = r"\p{L}{4,}"
+LETTER = r"[\p{L}\p{M}]"
 DISCLOSURE = 0.9
-MIN_SUPPORT = 3  # documents that must hold term and entity together
-SMALL_ROWS = 20_000
+PRIOR = 0.5  # documents' worth of weight on a term being unrelated
+SMALL_TERMS = 1_000_000
 SPAN = "struct<kind: string, start: int, end: int, value: string>"
 
 
@@ -79,61 +84,64 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         .drop(*[f"_{k}" for k in PATTERNS])
 
 
-def disclosing_terms(docs: DataFrame, found: DataFrame, disclosure: float = DISCLOSURE, support: int = MIN_SUPPORT) -> DataFrame:
-    """The documents' terms that disclose an entity of the corpus: ``doc_id, terms``, one row per document with any.
+def _replaced(shown: str) -> str:
+    """SQL: ``text`` with every one of its ``spans`` replaced by ``shown``, an expression on the span ``s``."""
+    return f"""
+        if(size(spans) = 0, text, aggregate(array_sort(transform(spans, s -> struct(s.start, s.end, s.kind))),
+            named_struct('at', 0, 'out', ''),
+            (a, s) -> if(s.start < a.at, a, named_struct('at', s.end,
+                'out', concat(a.out, substring(text, a.at + 1, s.start - a.at), {shown}))),
+            a -> concat(a.out, substring(text, a.at + 1))))"""
+
+
+def disclosing_terms(found: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
+    """The words of each text that disclose an entity of the corpus: ``row, terms``, one row per text with any.
 
-    ``found`` is ``docs`` with ``spans``. Terms are words of four letters or more, in lower case.
+    ``found`` has ``row, text, spans``, with a ``row`` of its own for every document. Terms are whole words
+    outside the spans, anywhere in the text, whatever their case; they are returned as written.
     """
-    entities = found.filter("size(spans) > 0").select("doc_id", "text", F.explode("spans").alias("s")).select(
-        "doc_id", F.lower("s.value").alias("entity"),
-        # The line that holds the entity.
-        F.concat(F.substring_index(F.expr("left(text, s.start)"), "\n", -1), F.lit("\n"),
-                 F.substring_index(F.expr("substring(text, s.end + 1)"), "\n", 1)).alias("line"))
-    entities = cut_lineage(entities)
-    n_e = entities.groupBy("entity").agg(F.countDistinct("doc_id").alias("n_e")).filter(F.col("n_e") >= support)
+    rest = _replaced("' '")
+    words = F.explode(F.expr(f"array_distinct(regexp_extract_all(lower({rest}), r'{LETTER}+', 0))")).alias("term")
+    holders = found.filter("size(spans) > 0")
+    entities = cut_lineage(holders.select("row", F.explode(F.expr("array_distinct(transform(spans, s -> lower(s.value)))")).alias("entity")))
+    p_e = F.col("n_e") / F.lit(max(found.count(), 1))
+    enough = F.pow(p_e, F.lit(1 - disclosure))  # the least p(e|t) that discloses e
+    # No term in more than ``most`` documents can disclose the entity, as at most n_e of them hold it.
+    n_e = entities.groupBy("entity").agg(F.count("*").alias("n_e")).filter(p_e < 1).withColumn(
+        "most", (F.col("n_e") + PRIOR * p_e) / enough - PRIOR)
+    n_e, _ = maybe_broadcast(cut_lineage(n_e), SMALL_TERMS)
+    most = n_e.agg(F.max("most")).first()[0] or 0.0
+    n_t, _ = maybe_broadcast(cut_lineage(
+        found.select(words).groupBy("term").agg(F.count("*").alias("n_t")).filter(F.col("n_t") <= most)), SMALL_TERMS)
     together = (
-        entities.join(n_e, "entity")
-        .select("doc_id", "entity", "n_e", F.explode(F.array_distinct(F.expr(f"regexp_extract_all(lower(line), r'{TERM}', 0)"))).alias("term"))
-        .groupBy("entity", "term", "n_e").agg(F.countDistinct("doc_id").alias("n_et")).filter(F.col("n_et") >= support)
+        holders.select("row", words).join(n_t, "term")
+        .join(entities.join(n_e, "entity"), "row").filter("n_t <= most")
+        .groupBy("entity", "term", "n_e", "n_t").agg(F.count("*").alias("n_et"))
     )
-    together = cut_lineage(together)
-    candidates, rows = together.select("term").distinct(), together.count()
-    if rows <= SMALL_ROWS:
-        candidates = F.broadcast(candidates)
-    held = cut_lineage(
-        docs.select("doc_id", F.explode(F.array_distinct(F.expr(f"regexp_extract_all(lower(text), r'{TERM}', 0)"))).alias("term"))
-        .join(candidates, "term", "left_semi"))
-    n_docs = docs.count()
-    n_t = held.groupBy("term").agg(F.countDistinct("doc_id").alias("n_t"))
-    information = F.log2(F.lit(max(n_docs, 1)) / F.col("n_e"))
-    disclosed = information + F.log2(F.col("n_et") / F.col("n_t"))
-    chosen = together.join(n_t, "term").filter((information > 0) & (disclosed >= disclosure * information)).select("term").distinct()
-    return held.join(chosen, "term", "left_semi").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
-
-
-def sanitise(docs: DataFrame, disclosure: float = DISCLOSURE, support: int = MIN_SUPPORT) -> DataFrame:
+    chosen = together.filter((F.col("n_et") + PRIOR * p_e) / (F.col("n_t") + PRIOR) >= enough).select("term").distinct()
+    chosen, _ = maybe_broadcast(cut_lineage(chosen), SMALL_TERMS)
+    written = found.select("row", F.explode(F.expr(f"array_distinct(regexp_extract_all({rest}, r'{LETTER}+', 0))")).alias("word"))
+    return written.withColumn("term", F.lower("word")).join(chosen, "term", "left_semi").groupBy("row").agg(
+        F.sort_array(F.collect_set("word")).alias("terms"))
+
+
+def sanitise(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """Find personal data and disclosing terms, and a text without them.
 
     Returns ``doc_id, spans, sanitised``, one row per input row. ``spans`` has the data
     found by form first, then ``term`` spans that touch none of it. In
     ``sanitised`` every span is replaced by its kind in brackets. A null text is
-    an empty one. Rows with the same id share their terms; terms that a text
-    lacks match nothing. An empty table gives an empty result.
+    an empty one. An empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    found = find_personal_data(docs)
-    terms = cut_lineage(disclosing_terms(docs, found, disclosure, support))
-    terms = terms.withColumnRenamed("doc_id", "_id")
-    if terms.count() <= SMALL_ROWS and (terms.agg(F.sum(F.size("terms"))).first()[0] or 0) <= 20 * SMALL_ROWS:
+    # Written once: the search by form is the dearest step, and the row numbers must stay.
+    found = stored(find_personal_data(docs).withColumn("row", F.monotonically_increasing_id()), "personal-data")
+    terms = cut_lineage(disclosing_terms(found, disclosure))
+    if (terms.agg(F.sum(F.size("terms"))).first()[0] or 0) <= SMALL_TERMS:
         terms = F.broadcast(terms)
-    joined = found.join(terms, F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumn(
-        "_p", F.concat(F.lit(r"(?i)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})")))
+    joined = found.join(terms, "row", "left").withColumn(
+        "_p", F.concat(F.lit(f"(?<!{LETTER})(?:"), F.array_join("terms", "|"), F.lit(f")(?!{LETTER})")))
     joined = joined.withColumn("_t", F.when(F.col("_p").isNotNull(), spans_of("text", "_p", "term")))
     joined = joined.withColumn("spans", F.expr(
         "concat(spans, coalesce(filter(_t, t -> not exists(spans, b -> b.start < t.end and t.start < b.end)), slice(spans, 1, 0)))"))
-    return joined.select("doc_id", "spans", F.expr("""
-        if(size(spans) = 0, text, aggregate(array_sort(transform(spans, s -> struct(s.start, s.end, s.kind))),
-            named_struct('at', 0, 'out', ''),
-            (a, s) -> if(s.start < a.at, a, named_struct('at', s.end,
-                'out', concat(a.out, substring(text, a.at + 1, s.start - a.at), '[', s.kind, ']'))),
-            a -> concat(a.out, substring(text, a.at + 1))))""").alias("sanitised"))
+    return joined.select("doc_id", "spans", F.expr(_replaced("'[', s.kind, ']'")).alias("sanitised"))
