@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 
 from tidewater.llm import jobs
-from tidewater.llm.decontamination import find_overlaps, remove_contaminated
+from tidewater.llm.decontamination import MASKS, OVERLAP_WORDS, SIMILARITY, find_overlaps, remove_contaminated
 from tidewater.llm.line_dedup import drop_repeated_lines, repeated_lines
 from tidewater.llm.mixing import capped_targets, mix_documents
 from tidewater.llm.near_duplicates import near_duplicate_components
@@ -191,6 +191,22 @@ def test_benchmark_passages_with_replaced_words(spark, docs, rows, empty):
     assert find_overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_masks_hit_every_accepted_passage():
+    for n in range(1, OVERLAP_WORDS + 1):
+        masks = [m for m, (low, high) in MASKS.items() if low <= n <= high]
+        allowed = max(k for k in range(n) if n - k >= SIMILARITY * n)
+        for replaced in itertools.combinations(range(n), allowed):
+            assert any(all(c == "0" or i + j not in replaced for j, c in enumerate(m)) for m in masks for i in range(n - len(m) + 1))
+
+
+def test_short_benchmark_items(spark):
+    items = ["one", "two words", "now three words", "a b c d e", "p q r s t u v"]
+    texts = ["x one x", "two words", "so now three words", "now three", "a b other d e", "a b other d other", "other q r s t u v", ""]
+    found = find_overlaps(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                          spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 0), (1, 1), (2, 2), (4, 3), (6, 4)}
+
+
 def test_personal_data_and_disclosing_terms(spark, empty):
     # Names, addresses and numbers are made up for the test.
     text = "x 0001.2.3.4 a@b.c_d@e.ff 1.2.3.4.5.6.7.8 000256.1.1.1 card 4111 1111 1111 1111 +44 (20) 7946-0958 é"

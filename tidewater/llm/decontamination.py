@@ -14,22 +14,33 @@ from pyspark.sql import functions as F
 from tidewater.operators.grid import maybe_broadcast
 from tidewater.session import cut_lineage
 
-MASKS = ("1101011", "1011101")
+# Each mask with the lengths of the items it is for. Together they hit every passage that SIMILARITY
+# accepts, wherever its replaced words are; items of up to four words must agree in all.
+ANY = 1 << 30
+MASKS = {
+    "1101011": (7, ANY), "1011101": (7, ANY), "111011": (7, ANY), "1100111": (10, 12),
+    "1111": (4, 6), "11011": (5, 6), "10111": (5, 5), "11101": (5, 5), "111": (3, 3), "11": (2, 2), "1": (1, 1),
+}
 OVERLAP_WORDS = 15
 SIMILARITY = 0.8
 WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{N}]+', 0)"
 SMALL_ROWS = 200_000
 
 
-def _seeds(words: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per window and mask: ``keys``, ``at`` and ``seed``, the hash of the words that the mask keeps."""
+def _seeds(words: DataFrame, keys: list[str], masks: list[str], items: bool = False) -> DataFrame:
+    """One row per window and mask: ``keys``, ``at`` and ``seed``, the hash of the words that the mask keeps.
+
+    Of ``items``, each gets only the masks for its length.
+    """
     hashed = words.select(*keys, F.expr("transform(words, w -> xxhash64(w))").alias("h"))
     parts = []
-    for k, mask in enumerate(MASKS):
+    for mask in masks:
+        low, high = MASKS[mask] if items else (len(mask), ANY)
         kept = ", ".join(f"h[i + {j}]" for j, c in enumerate(mask) if c == "1")
-        parts.append(f"transform(sequence(0, size(h) - {len(mask)}), i -> xxhash64({k}, {kept}))")
-    span = max(map(len, MASKS))
-    return hashed.filter(F.size("h") >= span).select(*keys, F.explode(F.array(*[F.expr(p) for p in parts])).alias("s")).select(
+        parts.append(f"if(size(h) between {low} and {high}, "
+                     f"transform(sequence(0, greatest(size(h) - {len(mask)}, 0)), i -> xxhash64('{mask}', {kept})), "
+                     "cast(array() as array<bigint>))")
+    return hashed.filter(F.size("h") >= min(map(len, masks))).select(*keys, F.explode(F.array(*[F.expr(p) for p in parts])).alias("s")).select(
         *keys, F.posexplode("s").alias("at", "seed"))
 
 
@@ -40,16 +51,18 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: int = OVERLAP_
     shorter) agree with the document in at least ``similarity`` of their places.
     Returns ``row, doc_id, item_id, equal_words``, one row per document and item;
     ``row`` is a hash of id and text, which tells documents with one id apart.
-    Case and punctuation don't count. Null and empty texts, and items of fewer
-    words than a mask spans, match nothing. Equal rows of either table give one result.
+    Case and punctuation don't count. Null and empty texts match
+    nothing. Equal rows of either table give one result.
     """
     train = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = benchmark.select("item_id", F.expr(WORDS).alias("words")).dropna().dropDuplicates()
+    lengths = [r.n for r in items.select(F.least(F.size("words"), F.lit(15)).alias("n")).distinct().collect()]
+    masks = [m for m, (low, high) in MASKS.items() if any(low <= n <= high for n in lengths)] or list(MASKS)[:1]
     seeds, _ = maybe_broadcast(
-        cut_lineage(_seeds(items.withColumn("item_words", F.col("words")), ["item_id", "item_words"])
+        cut_lineage(_seeds(items.withColumn("item_words", F.col("words")), ["item_id", "item_words"], masks, items=True)
                     .withColumnRenamed("at", "item_at")), SMALL_ROWS)
     hits = (
-        _seeds(train.select("row", F.expr(WORDS).alias("words")), ["row"]).join(seeds, "seed")
+        _seeds(train.select("row", F.expr(WORDS).alias("words")), ["row"], masks).join(seeds, "seed")
         # Hits on one diagonal compare the same words.
         .groupBy("row", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.first("item_words").alias("item_words"), F.sort_array(F.collect_set("item_at")).alias("hits"))
