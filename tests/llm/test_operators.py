@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -17,7 +18,7 @@ from tidewater.llm import jobs
 from tidewater.llm.decontamination import MASKS, OVERLAP_WORDS, SIMILARITY, find_overlaps, remove_contaminated
 from tidewater.llm.line_dedup import drop_repeated_lines, repeated_lines
 from tidewater.llm.mixing import capped_targets, mix_documents
-from tidewater.llm.near_duplicates import near_duplicate_components
+from tidewater.llm.near_duplicates import BAND_ROWS, BANDS, HASHES, MARGIN, near_duplicate_components
 from tidewater.llm.personal_data import find_personal_data, sanitise
 from tidewater.llm.quality import apply_quality_rules
 from tidewater.llm.repeated_passages import remove_repeated_passages
@@ -138,6 +139,13 @@ def test_near_duplicates_equal_all_pairs(docs, rows, empty):
     assert near_duplicate_components(empty).count() == 0
 
 
+@pytest.mark.parametrize("limit", [0.8, 0.85])
+def test_links_at_the_limit_are_rarely_missed(limit):
+    p = limit + (1 - limit) / 4
+    short = sum(math.comb(HASHES, x) * p**x * (1 - p) ** (HASHES - x) for x in range(HASHES + 1) if (x / HASHES - 0.25) / 0.75 < limit - MARGIN)
+    assert short + (1 - limit**BAND_ROWS) ** BANDS < 1e-6
+
+
 def test_repeated_passages_equal_every_string(spark, docs, rows, empty):
     # Made-up near copies that differ in one letter only, each time by another pair of similar bytes.
     rng = random.Random(5)

@@ -26,9 +26,9 @@ from tidewater.llm.components import connected_components
 from tidewater.operators.grid import maybe_broadcast
 from tidewater.session import cut_lineage
 
-BANDS, BAND_ROWS = 24, 4
+BANDS, BAND_ROWS = 27, 4
 HASHES = 192  # the first BANDS * BAND_ROWS of them make the bands
-MARGIN = 0.14  # nearly five standard deviations of the estimate
+MARGIN = 0.19  # at a limit of 80%, the estimate falls this far short once in five million pairs
 REMEMBERED = 500_000
 SMALL_IDS = 1_000_000
 SKETCH = "row long, doc_id long, n_shingles long, class long, bits array<long>, bands array<long>"
