@@ -34,7 +34,7 @@ PATTERNS = {
 LETTER = r"[\p{L}\p{M}]"
 DISCLOSURE = 0.9
 PRIOR = 0.5  # documents' worth of weight on a term being unrelated
-SMALL_TERMS = 1_000_000
+SMALL_TERMS = 300_000
 SPAN = "struct<kind: string, start: int, end: int, value: string>"
 
 
