@@ -5,6 +5,16 @@ from __future__ import annotations
 import os
 
 import corpus_pipeline
+from tidewater.llm import stages
+
+
+def test_one_document_of_each_group_stays(spark):
+    words = [[f"{group}{i}" for i in range(100)] for group in "abc"]
+    rows = [(i, " ".join(w + [f"end{k}"])) for i, w in zip([1, None, 1], words, strict=True) for k in range(3)]
+    rows += [(0, None), (2, rows[0][1]), (None, rows[0][1])]
+    kept = stages.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.text or "-")[0] for r in kept) == ["-", "a", "b", "c"]
+    assert sorted(r.doc_id for r in kept if r.doc_id is not None) == [0, 1, 1]
 
 
 def test_stages_keep_columns_and_take_effect(spark, data_dir):

@@ -140,9 +140,9 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
 
     Two documents are linked if their sets of ``words``-word shingles have at
     least ``percent`` of their union in common. Returns ``row, doc_id, n_shingles,
-    component_id, kept``, one row per input row: the smallest id reachable, and
-    whether it is the document's own. Null and empty texts have no shingles and are
-    linked with nothing. Rows with one id keep their own texts. A link of exactly
+    component_id, kept, component``, one row per input row: the smallest id reachable,
+    whether it is the document's own, and a key of the group, which tells groups with one id
+    apart. Null and empty texts have no shingles and no key, and are linked with nothing. Rows with one id keep their own texts. A link of exactly
     the limit is missed with a chance of about one in a million.
     """
     sketched = cut_lineage(sketch(docs, words))
@@ -181,6 +181,6 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     ids = classes.select("class", "first_id").join(parts.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "component", F.coalesce("component", "class"))
     smallest = ids.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = ids.join(smallest, "component").select("class", "component_id")
+    ids = ids.join(smallest, "component").select("class", "component", "component_id")
     return sketched.join(ids, "class", "left").withColumn("component_id", F.coalesce("component_id", "doc_id")).select(
-        "row", "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+        "row", "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "component")

@@ -21,9 +21,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares 80% of five-word shingles; of equal rows, one."""
-    found = cut_lineage(near_duplicate_components(docs).filter("not kept").select(F.col("row").alias("_row")).distinct())
-    unique = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(found, "_row", "left_anti")
+    """One document of each group that shares 80% of five-word shingles, the one with the smallest id; of equal rows, one."""
+    grouped = cut_lineage(near_duplicate_components(docs).filter("component is not null").select("component", "doc_id", "row"))
+    first = grouped.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row")
+    others = cut_lineage(grouped.select("row").distinct().join(first, "row", "left_anti").withColumnRenamed("row", "_row"))
+    unique = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(others, "_row", "left_anti")
     return unique.dropDuplicates(["_row"]).select(docs.columns)
 
 
