@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tidewater.functions.html_text import text_of_element
 from tidewater.operators import density_peaks as dp
 from tidewater.operators.density_peaks import DensityPeaks
+from tidewater.plans import point_files
 from tidewater.plans.judgments import written_year
 from tidewater.streaming.pages import CaseExtractionStream
 
@@ -49,6 +52,31 @@ def test_years_need_four_chinese_digits(spark):
     assert [r[0] for r in rows.select(written_year(F.col("d"))).collect()] == [2014, None, None, None]
 
 
+def test_streams_read_a_table_kept_as_one_file(spark, tmp_path):
+    # Pages made up for the test.
+    page = '<div id="wenshu"><p>某某市人民法院</p><p>（2014）某初字第{}号</p></div>'
+    rows = [{"path": f"/in/t20140101_{i}.htm", "html": page.format(i)} for i in range(4)]
+    for name in ("judgment_pages.parquet", "other.parquet"):
+        pq.write_table(pa.Table.from_pylist(rows), os.path.join(tmp_path, name))
+    stream = CaseExtractionStream(spark, os.path.join(tmp_path, "stream"))
+    stream.run(os.path.join(tmp_path, "judgment_pages.parquet"))
+    assert sum(x.count() for x in (stream.records(), stream.rejected()) if x is not None) == 4
+
+
+def test_a_file_with_too_few_scores_does_not_hold_up_the_rest(spark, tmp_path):
+    lines = ["0 0 1", "1 1 1"]  # two points, one score
+    good = [f"{x} {y} 1" for x, y in [(0, 0), (0, 0.1), (0.1, 0), (0.2, 0.1), (9, 9), (9, 9.1), (9.1, 9), (5, 5)]]
+    rows = [("points/blobs_bad.txt", i + 1, x) for i, x in enumerate(lines)]
+    rows += [("points/blobs_good.txt", i + 1, x) for i, x in enumerate(good)]
+    spark.createDataFrame(rows, "file_name string, line_no int, line string").write.parquet(
+        os.path.join(tmp_path, "coordinate_lines.parquet"))
+    out = os.path.join(tmp_path, "out")
+    labels = point_files.fixed_k_clusters(spark, str(tmp_path), k=3, percent=60, out_root=out).collect()
+    assert {r.file_name for r in labels} == {"points/blobs_good.txt"} and len(labels) == len(good)
+    failed = spark.read.parquet(os.path.join(out, "failed")).collect()
+    assert [r.file_name for r in failed] == ["points/blobs_bad.txt"] and "distinct" in failed[0].error
+
+
 def test_page_stream_reads_a_table_of_many_files_across_a_restart(spark, tmp_path):
     # Pages made up for the test.
     page = '<div id="wenshu"><p>某某市人民法院</p><p>（2014）某初字第{}号</p></div>'

@@ -383,7 +383,9 @@ class DensityPeaks:
         if self._labels is not None:
             return self._labels
         centers = self.centers().select(GROUP, "sid", "cluster")
-        nodes = self.graph().select(GROUP, "sid", "parent_sid").join(centers, on=[GROUP, "sid"], how="left")
+        # A group that got no centres (too few scores) has no labels either, and must not be waited for.
+        placed = self.graph().select(GROUP, "sid", "parent_sid").join(centers.select(GROUP).distinct(), GROUP, "left_semi")
+        nodes = placed.join(centers, on=[GROUP, "sid"], how="left")
         nodes = nodes.select(
             GROUP, "sid",
             F.when(F.col("cluster").isNotNull(), F.col("sid")).otherwise(F.col("parent_sid")).alias("ptr"),

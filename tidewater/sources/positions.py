@@ -78,6 +78,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def committed_folders(spark: SparkSession, root: str) -> list[str]:
     """Sub-folders of ``root`` whose write finished (they hold a ``_SUCCESS`` marker)."""
     fs, p = _fs(spark, root)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tidewater.operators import judgments as J
 from tidewater.sources.positions import committed_folders, path_exists
+from tidewater.streaming.source import load_stream
 
 PAGE_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("html", T.StringType())])
 
@@ -49,7 +50,7 @@ class CaseExtractionStream:
         reader = self.spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
         if name_glob:
             reader = reader.option("pathGlobFilter", name_glob)
-        stream = reader.format(fmt).load(source).select("path", "html")
+        stream = load_stream(self.spark, reader.format(fmt), source).select("path", "html")
         writer = stream.writeStream.foreachBatch(self._apply).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
             processingTime=processing_time)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.columns import DECIMAL_PATTERN, full_match
+from tidewater.streaming.source import load_stream
 
 WIDTH = 5
 LINE_SCHEMA = T.StructType([
@@ -69,7 +70,7 @@ class ScoringStream:
         reader = self.spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
         if name_glob:
             reader = reader.option("pathGlobFilter", name_glob)
-        parsed = parse_feature_lines(reader.parquet(source).select("seq", "received_at", "line"))
+        parsed = parse_feature_lines(load_stream(self.spark, reader.format("parquet"), source).select("seq", "received_at", "line"))
         scored = score_lines(self.model, parsed).select(
             "seq", "received_at", "features", "prediction", "predicted_label")
         rejected = parsed.filter(F.col("reason").isNotNull()).select("seq", "received_at", "line", "reason")
