@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.decontamination import find_overlaps
+from tidewater.llm.fingerprints import fingerprint_components
 from tidewater.llm.line_dedup import repeated_lines
 from tidewater.llm.mixing import mix_documents
 from tidewater.llm.near_duplicates import near_duplicate_components
 from tidewater.llm.personal_data import PATTERNS, sanitise
+from tidewater.llm.phrases import mine_phrases
 from tidewater.llm.quality import measure_documents, with_verdicts
 from tidewater.llm.repeated_passages import remove_repeated_passages
 from tidewater.llm.token_counts import count_tokens, default_tokenizer
@@ -92,3 +94,13 @@ def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
     """The lines, counted from 0, that each document loses because an earlier line has nearly the same words."""
     return repeated_lines(read_table(spark, folder, "documents")).groupBy("row", "doc_id").agg(
         F.count("*").alias("n_removed"), F.sort_array(F.collect_list("at")).alias("removed_lines")).drop("row")
+
+
+def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprints of all documents and the groups that nearly equal ones form."""
+    return fingerprint_components(read_table(spark, folder, "documents"))
+
+
+def phrase_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The fixed phrases of every language, best first."""
+    return mine_phrases(read_table(spark, folder, "documents"))
