@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.conversation_trie import conversation_trie
 from tidewater.llm.decontamination import find_overlaps
 from tidewater.llm.fingerprints import fingerprint_components
 from tidewater.llm.line_dedup import repeated_lines
@@ -104,3 +105,8 @@ def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_report(spark: SparkSession, folder: str) -> DataFrame:
     """The fixed phrases of every language, best first."""
     return mine_phrases(read_table(spark, folder, "documents"))
+
+
+def conversation_trie_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct start of the conversations, with what storing it once would save."""
+    return conversation_trie(read_table(spark, folder, "conversations"))
