@@ -21,8 +21,10 @@ from tidewater.sources.cluster_runs import write_cluster_run
 from tidewater.sources.positions import (
     KEY,
     PositionsTable,
+    content_version,
     merge_positions,
     moored_points,
+    saved_once,
     split_reports,
 )
 
@@ -52,10 +54,29 @@ def ingest_position_reports(spark: SparkSession, folder: str) -> DataFrame:
     valid, rejected = split_reports(raw_reports(spark, folder))
     rejected.write.mode("errorifexists").parquet(new_output_path(spark, "quarantine/position_reports"))
     table = positions_table(spark, folder)
-    table.upsert(valid)
+    # Named for its input, a load that is already in the table is skipped.
+    table.upsert(valid, content_version(spark, os.path.join(folder, f"{REPORTS}.parquet")))
     return table.read()
 
 
+def positions_store_round_trip(spark: SparkSession, folder: str, formats: tuple[str, ...] = ("parquet", "orc", "json", "csv"),
+                               options: dict[str, str] | None = None) -> DataFrame:
+    """Write the positions to a store of each format, twice, and compare what is read back.
+
+    ``mismatches`` counts positions that aren't found with exactly their six values. ``options`` go
+    to every format. A format that Spark doesn't find fails with its name.
+    """
+    rows = cut_lineage(positions(spark, folder))
+    written, out = rows.count(), []
+    for fmt in formats:
+        store = PositionsTable(spark, new_output_path(spark, f"stores/{fmt}"), fmt, options)
+        store.upsert(rows)
+        store.upsert(rows)
+        back = cut_lineage(store.read())
+        out.append((store.fmt, written, back.count(), rows.join(back, rows.columns, "left_anti").count()))
+    return spark.createDataFrame(out, "format string, written long, read_back long, mismatches long")
+
+
 def rejected_position_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines that ingestion refuses, with the first reason each fails."""
     _, rejected = split_reports(raw_reports(spark, folder))
@@ -69,20 +90,25 @@ def positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------- mooring
-def mooring_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Moored positions numbered 0..n-1 by (unique_id, acquisition_time)."""
+def mooring_points(spark: SparkSession, folder: str, until: float | None = None) -> DataFrame:
+    """Moored positions numbered 0..n-1 by (unique_id, acquisition_time); those before ``until`` if it is given."""
     pts = moored_points(positions(spark, folder))
+    if until is not None:
+        pts = pts.filter(F.col("acquisition_time") < until)
     numbered = dense_index(pts, [], KEY, id_col="id")
     return numbered.select("id", "x", "y", *KEY)
 
 
 class MooringJob:
-    """Clustering of the moored points of one folder, with drill-downs, computed once."""
+    """Clustering of the moored points of one folder, with drill-downs, computed once.
 
-    def __init__(self, spark: SparkSession, folder: str, percent: int = 30):
+    ``until`` leaves out positions reported at that time or later.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, percent: int = 30, until: float | None = None):
         self.spark = spark
         self.percent = percent
-        self.points = cut_lineage(mooring_points(spark, folder))
+        self.points = cut_lineage(mooring_points(spark, folder, until))
         grouped = self.points.select(F.lit(MOORING_GROUP).alias(dp.GROUP), "id", "x", "y")
         self.top = DensityPeaks(grouped, percent=percent, conventions=AUTO)
         self._labels = None
@@ -93,6 +119,11 @@ class MooringJob:
             self._labels = cut_lineage(lab)
         return self._labels
 
+    def clustered(self) -> bool:
+        """Whether the points have a clustering."""
+        found = self.top.cutoffs()
+        return bool(found) and not found[MOORING_GROUP].error
+
     def drill(self, path: tuple[int, ...]) -> tuple[DensityPeaks, DataFrame]:
         """Re-cluster along ``path``; returns the last level's job and its point labels."""
         labels = self.labels()
@@ -111,6 +142,36 @@ class MooringJob:
         return job, labels
 
 
+def saved_moorings(spark: SparkSession, folder: str, until: float | None = None, job: MooringJob | None = None) -> DataFrame:
+    """Moored points with their ``cluster``, from the run saved for the present reports.
+
+    Without such a run the points are clustered and saved, by ``job`` if it is given.
+    """
+    root = os.path.join(output_dir(spark), "saved_moorings", moorings_version(spark, folder, until))
+
+    def make() -> DataFrame:
+        made = job or MooringJob(spark, folder, until=until)
+        if not made.clustered():
+            raise dp.ClusteringError("the moored positions cannot be clustered: no two of them lie apart, or there are too few")
+        if not job:
+            write_cluster_run(os.path.join(root, "runs"), made.labels(), _summary(made.top), made.points)
+        return made.points.join(made.labels(), "id")
+
+    return saved_once(spark, os.path.join(root, "labels"), make)
+
+
+def moorings_version(spark: SparkSession, folder: str, until: float | None = None) -> str:
+    """A name for the moored positions of ``folder``.
+
+    With ``until`` it depends on the older positions alone, so reports that land later keep it.
+    """
+    if until is None:
+        return content_version(spark, os.path.join(folder, f"{REPORTS}.parquet"))
+    points = moored_points(positions(spark, folder)).filter(F.col("acquisition_time") < until)
+    n, told = points.agg(F.count("*"), F.sum(F.xxhash64(*points.columns).cast("decimal(38, 0)"))).first()
+    return hashlib.sha1(f"{_folder_key(folder)} {until} {n} {told}".encode()).hexdigest()[:16]
+
+
 def _summary(job: DensityPeaks) -> DataFrame:
     return job.summary().select("cluster", "center_id", "center_x", "center_y", "size", "radius")
 
@@ -122,6 +183,8 @@ def mooring_clusters(spark: SparkSession, folder: str, out_root: str | None = No
     root = out_root or os.path.join(output_dir(spark), "mooring_clusters", _folder_key(folder))
     locations = job.points.select("id", "x", "y")
     write_cluster_run(root, labels, _summary(job.top), locations)
+    if job.clustered():
+        saved_moorings(spark, folder, job=job)  # for the jobs that need the labels only
     try:
         sub_job, sub_labels = job.drill((DRILL_CLUSTER,))
         sub_locations = job.points.join(sub_labels.select("id"), on="id", how="left_semi").select("id", "x", "y")
@@ -179,8 +242,7 @@ def nested_drill_down(spark: SparkSession, folder: str, path: tuple[int, ...] =
 
 def cluster_vessel_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Reports, distinct vessels and time span per mooring cluster."""
-    job = MooringJob(spark, folder)
-    joined = job.labels().join(job.points, on="id")
+    joined = saved_moorings(spark, folder)
     # Reduce to one row per (cluster, vessel) first, so a hot vessel costs one row per task.
     per_vessel = joined.groupBy("cluster", "unique_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min("acquisition_time").alias("_t0"),

@@ -14,8 +14,10 @@ changes nothing: upserts are exactly-once by construction.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,13 +99,35 @@ def committed_folders(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
+def content_version(spark: SparkSession, path: str) -> str:
+    """A short name for what ``path`` holds now: it changes when files are added, removed or replaced."""
+    fs, p = _fs(spark, path)
+    held, status = fs.getContentSummary(p), fs.getFileStatus(p)
+    told = (p.toString(), held.getLength(), held.getFileCount(), status.getModificationTime())
+    return hashlib.sha1(repr(told).encode()).hexdigest()[:16]
+
+
+def saved_once(spark: SparkSession, root: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table saved under ``root``; ``make`` gives it if nothing is saved there yet."""
+    if not committed_folders(spark, root):
+        make().write.parquet(os.path.join(root, uuid.uuid4().hex))
+    return spark.read.parquet(committed_folders(spark, root)[0])
+
+
 class PositionsTable:
-    """The keyed positions table at ``path``: an append-only log of loads, merged on read."""
+    """The keyed positions table: a log of loads, merged on read, in any storage format.
+
+    With ``path``, every load is a folder of files of format ``fmt``. Without one, ``options``
+    name a table of an outside store, which loads are appended to. ``options`` are the
+    format's own, for writing and reading.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | None, fmt: str = "parquet", options: dict[str, str] | None = None):
         self.spark = spark
         self.path = path
-        self.log = os.path.join(path, "log")
+        self.fmt = fmt.lower()
+        self.options = ({"header": "true"} if self.fmt == "csv" else {}) | (options or {})
+        self.log = os.path.join(path, "log") if path else None
 
     def load_name(self, load_id: str) -> str:
         return os.path.join(self.log, f"load={load_id}")
@@ -113,6 +137,10 @@ class PositionsTable:
 
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add validated rows. A load id already committed is skipped, so retries are no-ops."""
+        writer = rows.select(*NUMERIC).write.format(self.fmt).options(**self.options)
+        if not self.path:
+            writer.mode("append").save()
+            return
         load_id = load_id or uuid.uuid4().hex
         if self.has_load(load_id):
             return
@@ -120,13 +148,18 @@ class PositionsTable:
         if path_exists(self.spark, target):
             # An earlier attempt died mid-write: leave it (it has no marker) and write beside it.
             target = self.load_name(f"{load_id}-retry-{uuid.uuid4().hex[:8]}")
-        rows.select(*NUMERIC).write.mode("errorifexists").parquet(target)
+        writer.mode("errorifexists").save(target)
 
     def read(self) -> DataFrame:
-        folders = committed_folders(self.spark, self.log)
-        if not folders:
+        reader = self.spark.read.format(self.fmt).options(**self.options)
+        if not self.path:
+            loads = reader.load()
+        elif folders := committed_folders(self.spark, self.log):
+            # A schema would be matched with a CSV file by place, not by name.
+            loads = (reader if self.fmt == "csv" else reader.schema(POSITION_SCHEMA)).load(folders)
+        else:
             return self.spark.createDataFrame([], POSITION_SCHEMA)
-        return merge_positions(self.spark.read.schema(POSITION_SCHEMA).parquet(*folders))
+        return merge_positions(loads.select(*[F.col(c).cast("double").alias(c) for c in NUMERIC]))
 
 
 def moored_points(positions: DataFrame, status: float = MOORED) -> DataFrame:
