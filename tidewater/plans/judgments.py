@@ -109,6 +109,24 @@ def judgment_case_report(spark: SparkSession, folder: str, out: str | None = Non
     return records
 
 
+def landing_report(spark: SparkSession, pages: DataFrame, out: str | None = None) -> DataFrame:
+    """What each landing folder brought, from ``path, html`` pages: pages, records, rejected pages and resaved ones.
+
+    A page is resaved if a folder that comes earlier holds its document id too. The text report and
+    the quarantine of rejected pages go to a new folder.
+    """
+    records, rejected = J.extract(pages, materialize=True)
+    root = out or new_output_path(spark, "landing_report")
+    rejected.write.mode("errorifexists").parquet(f"{root}/quarantine")
+    write_case_report(records, f"{root}/report")
+    found = records.select("path", F.lit(None).cast("string").alias("reason")).unionByName(rejected).select(
+        F.regexp_extract("path", r"(?s)\A(.*)/", 1).alias("folder"), J.document_id(F.col("path")).alias("doc_id"), "reason")
+    first = found.filter("doc_id is not null").groupBy("doc_id").agg(F.min("folder").alias("first"))
+    counted = {"pages": F.lit(True), "records": F.col("reason").isNull(), "no_content": F.col("reason") == "no_content",
+               "no_case_number": F.col("reason") == "no_case_number", "resaved": F.col("folder") > F.col("first")}
+    return found.join(first, "doc_id", "left").groupBy("folder").agg(*[F.count_if(c).alias(name) for name, c in counted.items()])
+
+
 def rejected_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages that cannot be extracted, with the first reason that applies."""
     _, rejected = J.extract(pages(spark, folder))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import ships as S
-from tidewater.session import new_output_path, output_dir, read_table
+from tidewater.operators.histories import running_sums
+from tidewater.session import cut_lineage, new_output_path, output_dir, read_table
 
 RECORDS = "ship_records"
 RESULT_SCHEMA = "model string, train_rows long, test_rows long, accuracy double"
@@ -208,6 +209,61 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 LINES = "feature_lines"
 
 
+def score_text_lines(spark: SparkSession, folder: str, landing: str) -> DataFrame:
+    """Score the text files in ``landing`` as a stream, with the model trained on the records of ``folder``.
+
+    Progress is kept for each landing folder, so later runs score only what has landed since.
+    """
+    from tidewater.streaming.scoring import TextScoringStream
+
+    stream = TextScoringStream(spark, os.path.join(output_dir(spark), "text_stream", _folder_key(landing)), scoring_model(spark, folder))
+    stream.run(landing)
+    return stream.predictions()
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each month's live lines have moved from the training examples, feature by feature.
+
+    ``drift`` is the greatest difference between the shares of values at or below any value.
+    """
+    live = feature_line_parsing(spark, folder).filter("reason is null").select(
+        F.date_format("received_at", "yyyy-MM").alias("month"), "features")
+    return drift(_usable(spark, folder).select("features"), live)
+
+
+def drift(training: DataFrame, live: DataFrame) -> DataFrame:
+    """``month, feature, training_rows, live_rows, training_mean, live_mean, drift`` of ``features`` by month.
+
+    Repeated values are counted first. The running counts of all months stand side by side, a
+    column each, so a training value is one row however many months there are.
+    """
+    values = F.posexplode("features").alias("at", "value")
+    counts = cut_lineage(live.select("month", values).groupBy("month", "at", "value").agg(F.count("*").alias("n")).unionByName(
+        training.select(F.lit(None).cast("string").alias("month"), values).groupBy("month", "at", "value").agg(F.count("*").alias("n"))))
+    months = [m for m, in counts.select("month").distinct().filter("month is not null").sort("month").collect()]  # as many as the calendar has
+    if not months:
+        return counts.selectExpr("month", "'' as feature", "n as training_rows", "n as live_rows", "value as training_mean",
+                                 "value as live_mean", "value as drift").limit(0)
+    columns = ["training", *(f"live{i}" for i in range(len(months)))]
+    of = [F.col("month").isNull(), *(F.col("month") == m for m in months)]
+    side_by_side = counts.groupBy("at", "value").agg(*[F.coalesce(F.sum(F.when(o, F.col("n"))), F.lit(0)).alias(c) for o, c in zip(of, columns, strict=True)])
+    totals = side_by_side.groupBy("at").agg(
+        *[F.sum(c).alias(f"{c}_rows") for c in columns], *[F.sum(F.col(c) * F.col("value")).alias(f"{c}_sum") for c in columns])
+    shares = running_sums(side_by_side, ["at"], "value", columns).join(F.broadcast(totals), "at")  # a row for each feature
+    share = {c: F.col(c) / F.nullif(F.col(f"{c}_rows"), F.lit(0)) for c in columns}
+    gaps = shares.groupBy("at").agg(*[F.max(F.abs(share[c] - share["training"])).alias(f"{c}_drift") for c in columns[1:]]).join(totals, "at")
+    names = F.array(*map(F.lit, S.FEATURES))
+
+    def mean(c: str) -> F.Column:
+        return F.col(f"{c}_sum") / F.nullif(F.col(f"{c}_rows"), F.lit(0))
+
+    rows = F.explode(F.array(*[F.struct(
+        F.lit(m).alias("month"), F.col(f"{c}_rows").alias("live_rows"), mean(c).alias("live_mean"), F.col(f"{c}_drift").alias("drift"))
+        for m, c in zip(months, columns[1:], strict=True)]))
+    return gaps.select(F.get(names, F.col("at")).alias("feature"), F.col("training_rows"), mean("training").alias("training_mean"), rows.alias("r")).select(
+        "r.month", "feature", "training_rows", "r.live_rows", "training_mean", "r.live_mean", "r.drift")
+
+
 def feature_line_parsing(spark: SparkSession, folder: str) -> DataFrame:
     """Every feature line with its five values, or the reason it cannot be scored."""
     from tidewater.streaming.scoring import parse_feature_lines

@@ -16,6 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from tidewater.functions.columns import DECIMAL_PATTERN, full_match
 from tidewater.streaming.source import load_stream
@@ -55,7 +56,12 @@ def score_lines(model: PipelineModel, parsed: DataFrame) -> DataFrame:
 
 
 class ScoringStream:
-    """A restartable scoring stream rooted at ``root``: predictions, quarantine and checkpoints."""
+    """A restartable scoring stream rooted at ``root``: predictions, quarantine and checkpoints.
+
+    Reads Parquet files of ``seq, received_at, line``.
+    """
+
+    kept = ("seq", "received_at")  # what a prediction keeps of its line
 
     def __init__(self, spark: SparkSession, root: str, model: PipelineModel):
         self.spark = spark
@@ -64,16 +70,18 @@ class ScoringStream:
         self.predictions_path = os.path.join(root, "predictions")
         self.quarantine_path = os.path.join(root, "quarantine")
 
+    def lines(self, source: str, reader: DataStreamReader) -> DataFrame:
+        return load_stream(self.spark, reader.schema(LINE_SCHEMA).format("parquet"), source).select("seq", "received_at", "line")
+
     def run(self, source: str, name_glob: str | None = None, trigger: str = "1 second",
             max_files_per_trigger: int = 1, until_caught_up: bool = True):
         """Start both sinks on a processing-time trigger; when ``until_caught_up``, stop once all is scored."""
-        reader = self.spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
         if name_glob:
             reader = reader.option("pathGlobFilter", name_glob)
-        parsed = parse_feature_lines(load_stream(self.spark, reader.format("parquet"), source).select("seq", "received_at", "line"))
-        scored = score_lines(self.model, parsed).select(
-            "seq", "received_at", "features", "prediction", "predicted_label")
-        rejected = parsed.filter(F.col("reason").isNotNull()).select("seq", "received_at", "line", "reason")
+        parsed = parse_feature_lines(self.lines(source, reader))
+        scored = score_lines(self.model, parsed).select(*self.kept, "features", "prediction", "predicted_label")
+        rejected = parsed.filter(F.col("reason").isNotNull()).select(*dict.fromkeys([*self.kept, "line"]), "reason")
         queries = [
             scored.writeStream.format("parquet").option("path", self.predictions_path)
             .option("checkpointLocation", os.path.join(self.root, "checkpoint", "predictions"))
@@ -93,6 +101,18 @@ class ScoringStream:
         return self.spark.read.parquet(self.predictions_path)
 
 
+class TextScoringStream(ScoringStream):
+    """Scores plain text files as they land in a folder or its subfolders.
+
+    A line has no number or time: equal lines stay separate rows, each scored once.
+    """
+
+    kept = ("line",)
+
+    def lines(self, source: str, reader: DataStreamReader) -> DataFrame:
+        return load_stream(self.spark, reader.option("recursiveFileLookup", "true").format("text"), source).select(F.col("value").alias("line"))
+
+
 def hourly_counts(predictions: DataFrame) -> DataFrame:
     """Scored lines per hour window of ``received_at`` (UTC) and predicted label."""
     w = F.window("received_at", "1 hour")
