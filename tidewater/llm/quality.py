@@ -47,17 +47,13 @@ def measure_documents(docs: DataFrame) -> DataFrame:
         .alias("_g"),
     )
     kept = [*docs.columns, "q_words", "q_word_chars", "q_symbols", "q_dup_lines"]
-    # Only texts that repeat a window are sorted to find where. A sorted number holds a
-    # window's hash above and its place in the low bits, which places need.
-    ordered = windows.select(*kept, F.length(F.bin(F.size("_g").cast("long"))).alias("_bits"), F.expr(
-        "if(size(array_distinct(_g)) < size(_g), _g, null)").alias("_g"))
-    ordered = ordered.select(*kept, "_bits", F.expr(
-        "sort_array(transform(_g, (g, i) -> shiftleft(g, _bits) | i))").alias("_s"))
+    # Only texts that repeat a window are sorted to find where.
+    ordered = windows.select(*kept, F.expr("if(size(array_distinct(_g)) < size(_g), _g, null)").alias("_g"))
+    ordered = ordered.select(*kept, F.expr("sort_array(transform(_g, (g, i) -> struct(g, i as at)))").alias("_s"))
     repeated = ordered.select(*kept, F.expr("""
         sort_array(transform(
-            filter(_s, (e, i) -> (i > 0 and shiftright(_s[greatest(i - 1, 0)], _bits) = shiftright(e, _bits))
-                or (i < size(_s) - 1 and shiftright(_s[least(i + 1, size(_s) - 1)], _bits) = shiftright(e, _bits))),
-            e -> e & (shiftleft(1L, _bits) - 1)))""").alias("_at"))
+            filter(_s, (e, i) -> (i > 0 and _s[greatest(i - 1, 0)].g = e.g) or (i < size(_s) - 1 and _s[least(i + 1, size(_s) - 1)].g = e.g)),
+            e -> e.at))""").alias("_at"))
     counted = repeated.select(*kept, F.expr(f"""
         if(_at is null or size(_at) < 2, 0L,
            {WINDOW} + aggregate(sequence(1, size(_at) - 1), 0L, (n, i) -> n + least({WINDOW}, _at[i] - _at[i - 1])))
