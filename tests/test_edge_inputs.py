@@ -7,11 +7,13 @@ import os
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.functions.html_text import text_of_element
 from tidewater.operators import density_peaks as dp
 from tidewater.operators.density_peaks import DensityPeaks
+from tidewater.operators.hulls import diameters
 from tidewater.plans import point_files
 from tidewater.plans.judgments import written_year
 from tidewater.streaming.pages import CaseExtractionStream
@@ -45,6 +47,35 @@ def test_cutoff_of_points_close_together_far_from_the_origin(spark):
 
 def test_ends_of_block_elements_separate_words():
     assert text_of_element('<div id="wenshu"><p>a</p>b<div>c</div>d</div>', "wenshu") == "a b c d"
+    assert text_of_element('<div id="wenshu">a<center>b</center>c<del>d</del>e\vf</div>', "wenshu") == "a b cde f"
+
+
+def test_each_file_gets_its_own_run_folders(spark, tmp_path):
+    lines = ["id,vessel,longitude,latitude,speed"] + [f"{i},v,{120 + i % 3 + i / 50},{30 + i % 2},0" for i in range(20)]
+    rows = [(f"points/berths {n}.csv", i + 1, x) for n in "ab" for i, x in enumerate(lines)]
+    spark.createDataFrame(rows, "file_name string, line_no int, line string").write.parquet(os.path.join(tmp_path, "coordinate_lines.parquet"))
+    root = str(tmp_path / "runs")
+    for _ in range(2):
+        labels = point_files.coordinate_file_clusters(spark, str(tmp_path), out_root=root)
+    folders = sorted(os.listdir(root))
+    assert len(folders) == 2 and all(sorted(os.listdir(os.path.join(root, f))) == ["result1", "result2"] for f in folders)
+    run = os.path.join(root, folders[0], "result2")
+    saved = [tuple(map(int, r)) for r in spark.read.csv(os.path.join(run, "labels")).collect()]
+    assert saved == sorted((r.id, r.cluster) for r in labels.collect() if r.file_name.endswith("a.csv"))
+    assert spark.read.csv(os.path.join(run, "location")).count() == 20 and spark.read.csv(os.path.join(run, "radius")).count() >= 1
+
+
+@pytest.mark.parametrize("kind", ["cloud", "circle", "line", "grid", "one"])
+def test_diameters_equal_all_pairs(spark, kind):
+    rng = np.random.default_rng(5)
+    turn = rng.uniform(0, 7, 500)
+    xy = {"cloud": rng.normal(0, 1, (500, 2)), "circle": np.stack([np.cos(turn), np.sin(turn)], 1), "line": np.outer(turn, [1.0, 2.0]),
+          "grid": rng.integers(0, 9, (500, 2)).astype(float), "one": np.ones((5, 2))}[kind]
+    rows = [("g" if i % 5 else "h", float(x), float(y)) for i, (x, y) in enumerate(xy)]
+    found = dict(diameters(spark.createDataFrame(rows, "grp string, x double, y double").repartition(3), "grp").collect())
+    for g in "gh":
+        own = np.array([r[1:] for r in rows if r[0] == g])
+        assert np.isclose(found[g], np.sqrt(((own[:, None] - own[None]) ** 2).sum(-1)).max(), rtol=1e-15)
 
 
 def test_years_need_four_chinese_digits(spark):

@@ -20,16 +20,17 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Block-level tag names: a space is written before each of these.
+# Elements that HTML shows as blocks or table parts, and those it doesn't show: a space is written at both ends.
 BLOCK_TAGS = frozenset(
-    "html head body frameset script noscript style meta link title frame noframes section nav aside "
-    "hgroup header footer p h1 h2 h3 h4 h5 h6 ul ol pre div blockquote hr address figure figcaption "
-    "form fieldset ins del s dl dt dd li table caption thead tfoot tbody colgroup col tr th td video "
-    "audio canvas details menu plaintext template article main svg math".split()
+    "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure "
+    "footer form frame frameset h1 h2 h3 h4 h5 h6 header hgroup hr html legend li listing main menu nav noframes ol "
+    "optgroup option p plaintext pre search section summary ul xmp "
+    "caption col colgroup table tbody td tfoot th thead tr "
+    "head link meta noscript script style template title".split()
 )
 SKIPPED_TAGS = frozenset({"script", "style"})
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_SPACE_RUN = re.compile("[ \t\n\f\r]+")
+_SPACE_RUN = re.compile("[ \t\n\v\f\r]+")
 _TRIMMED = "".join(chr(c) for c in range(33))
 
 

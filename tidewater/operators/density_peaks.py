@@ -41,6 +41,7 @@ from tidewater.operators.grid import (
     neighbour_join,
     with_cell,
 )
+from tidewater.operators.hulls import diameters
 from tidewater.operators.indexing import dense_index
 from tidewater.session import cut_lineage
 
@@ -183,7 +184,7 @@ class DensityPeaks:
                 gi.dmax = 0.0
         todo = {g: gi for g, gi in todo.items() if gi.sites > 1}
         if todo:
-            for g, d in diameters(self._sites_of(todo), todo).items():
+            for g, d in diameters(self._sites_of(todo), GROUP).collect():  # one row per group
                 self.info[g].dmax = d
         return {g: gi.dmax for g, gi in self.info.items()}
 
@@ -642,57 +643,6 @@ def order_statistic(sites: DataFrame, info: dict[str, GroupInfo], targets: dict[
     return result
 
 
-def diameters(sites: DataFrame, info: dict[str, GroupInfo], grid: int = 32) -> dict[str, float]:
-    """Greatest pairwise distance per group, comparing only cells that could hold it.
-
-    A lower bound comes from the extreme points in eight directions; then only
-    pairs of grid cells whose bounding boxes are at least that far apart are
-    compared point by point.
-    """
-    spark = sites.sparkSession
-    ext = sites.groupBy(GROUP).agg(*[
-        agg(F.struct("x", "y"), key).alias(f"e{i}")
-        for i, (agg, key) in enumerate([
-            (F.max_by, F.col("x")), (F.min_by, F.col("x")), (F.max_by, F.col("y")), (F.min_by, F.col("y")),
-            (F.max_by, F.col("x") + F.col("y")), (F.min_by, F.col("x") + F.col("y")),
-            (F.max_by, F.col("x") - F.col("y")), (F.min_by, F.col("x") - F.col("y")),
-        ])
-    ]).collect()  # one row per group
-    lower = {}
-    for r in ext:
-        pts = [r[f"e{i}"] for i in range(8)]
-        lower[r[GROUP]] = max(
-            math.sqrt((p[0] - q[0]) ** 2 + (p[1] - q[1]) ** 2) for p in pts for q in pts)
-    params = _group_table(spark, {
-        g: {"_minx": gi.minx, "_miny": gi.miny,
-            "_sx": max((gi.maxx - gi.minx) / grid, 1e-300), "_sy": max((gi.maxy - gi.miny) / grid, 1e-300),
-            "_lb": lower[g]}
-        for g, gi in info.items()}, "_minx double, _miny double, _sx double, _sy double, _lb double")
-    s = sites.join(params, on=GROUP).withColumn(
-        "cx", F.least(F.lit(grid - 1), F.floor((F.col("x") - F.col("_minx")) / F.col("_sx")).cast("int"))
-    ).withColumn(
-        "cy", F.least(F.lit(grid - 1), F.floor((F.col("y") - F.col("_miny")) / F.col("_sy")).cast("int")))
-    s = cut_lineage(s.select(GROUP, "x", "y", "cx", "cy", "_lb"))
-    cells = s.groupBy(GROUP, "cx", "cy").agg(
-        F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"),
-        F.first("_lb").alias("_lb"))
-    ca = cells.select(GROUP, *[F.col(c).alias("a" + c) for c in ["cx", "cy", "x0", "x1", "y0", "y1"]], "_lb")
-    cb = cells.select(GROUP, *[F.col(c).alias("b" + c) for c in ["cx", "cy", "x0", "x1", "y0", "y1"]])
-    far_x = F.greatest(F.abs(F.col("ax1") - F.col("bx0")), F.abs(F.col("bx1") - F.col("ax0")))
-    far_y = F.greatest(F.abs(F.col("ay1") - F.col("by0")), F.abs(F.col("by1") - F.col("ay0")))
-    cp = ca.join(cb, on=GROUP).filter(
-        (F.col("acx") * grid + F.col("acy")) <= (F.col("bcx") * grid + F.col("bcy"))
-    ).filter(F.sqrt(far_x * far_x + far_y * far_y) >= F.col("_lb")).select(GROUP, "acx", "acy", "bcx", "bcy")
-    pa = s.select(GROUP, F.col("cx").alias("acx"), F.col("cy").alias("acy"), F.col("x").alias("ax"),
-                  F.col("y").alias("ay"))
-    pb = s.select(GROUP, F.col("cx").alias("bcx"), F.col("cy").alias("bcy"), F.col("x").alias("bx"),
-                  F.col("y").alias("by"))
-    best = pa.join(cp, on=[GROUP, "acx", "acy"]).join(pb, on=[GROUP, "bcx", "bcy"]).groupBy(GROUP).agg(
-        F.max(euclid(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))).alias("d"))
-    got = dict(best.collect())
-    return {g: max(lower[g], float(got.get(g) or 0.0)) for g in info}
-
-
 def estimate_k(ranked: DataFrame) -> DataFrame:
     """First-peak cluster count per group: ``grp, k``.
 

@@ -16,7 +16,7 @@ from tidewater.operators.density_peaks import AUTO, LOCAL, DensityPeaks
 from tidewater.operators.grid import HALF_NEIGHBOURHOOD, neighbour_join, with_cell
 from tidewater.functions.columns import euclid
 from tidewater.session import new_output_path, output_dir, read_table
-from tidewater.sources.cluster_runs import write_cluster_run, write_label_files
+from tidewater.sources.cluster_runs import write_cluster_runs, write_label_files
 from tidewater.sources.coordinates import (
     all_points,
     parse_coordinate_csv,
@@ -136,12 +136,12 @@ def propagate_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coordinate_file_clusters(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
-    """Cluster every comma-separated file with an automatic k and save a run folder."""
+    """Cluster every comma-separated file with an automatic k and save a run folder for each."""
     job = csv_clustering(spark, folder)
     failed = [g for g, gi in job.cutoffs().items() if gi.error]
     labels = _ungroup(job.point_labels()).select("file_name", "id", "x", "y", "cluster")
     root = out_root or os.path.join(output_dir(spark), "coordinate_file_clusters")
-    write_cluster_run(root, labels, _ungroup(job.summary()), labels, by=["file_name"])
+    write_cluster_runs(root, labels, _ungroup(job.summary()), labels, by="file_name")
     if failed:
         # Files that cannot be clustered are reported, the rest are kept.
         spark.createDataFrame([(f, "no_cutoff") for f in failed], "file_name string, error string") \

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import ships as S
 from tidewater.operators.histories import running_sums
 from tidewater.session import cut_lineage, new_output_path, output_dir, read_table
+from tidewater.sources.positions import content_version, path_exists
 
 RECORDS = "ship_records"
 RESULT_SCHEMA = "model string, train_rows long, test_rows long, accuracy double"
@@ -130,16 +131,15 @@ def describe_tree(spark: SparkSession, model: PipelineModel, path: str) -> None:
 
 
 def shared_model_path(spark: SparkSession, folder: str) -> str:
-    """Where the scoring jobs find the tree model trained on ``folder``."""
-    return os.path.join(output_dir(spark), "models", "decision_tree_shared", _folder_key(folder))
+    """Where the scoring jobs find the tree model trained on the present records of ``folder``."""
+    version = content_version(spark, os.path.join(folder, f"{RECORDS}.parquet"))
+    return os.path.join(output_dir(spark), "models", "decision_tree_shared", version)
 
 
 def scoring_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The saved tree model for ``folder``, trained and saved first if there is none yet."""
     path = shared_model_path(spark, folder)
     model_dir = os.path.join(path, "model")
-    from tidewater.sources.positions import path_exists
-
     if not path_exists(spark, os.path.join(model_dir, "metadata")):
         model, _, _ = _tree(spark, folder)
         staging = new_output_path(spark, "models/staging")
