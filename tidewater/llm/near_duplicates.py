@@ -9,7 +9,9 @@ texts are compared.
 Documents with equal sets are one class, and only classes are compared. Every
 member of a band's bucket is compared with one pivot first, which joins most
 copies of a text. Only members that the bucket's main component has not taken
-in are then compared with the members of other components.
+in are then compared with the members of other components, and only if the shingles that
+no other such text has leave the pair a chance. Heavily edited copies of one text have many of
+those, so they don't meet each other by the square of their number.
 """
 
 from __future__ import annotations
@@ -23,13 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
+from tidewater.llm.tables import stored
 from tidewater.operators.grid import maybe_broadcast
 from tidewater.session import cut_lineage
 
 BANDS, BAND_ROWS = 27, 4
 HASHES = 192  # the first BANDS * BAND_ROWS of them make the bands
 MARGIN = 0.19  # at a limit of 80%, the estimate falls this far short once in five million pairs
-REMEMBERED = 500_000
+REMEMBERED = 200_000  # hashed words a worker keeps
 SMALL_IDS = 1_000_000
 SKETCH = "row long, doc_id long, n_shingles long, class long, bits array<long>, bands array<long>"
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -98,13 +101,33 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, SKETCH)
 
 
+def texts_of(wanted: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``class, text`` of each class in ``wanted``."""
+    rows, _ = maybe_broadcast(cut_lineage(wanted.distinct().join(classes.select("class", "row"), "class")), SMALL_IDS)
+    return cut_lineage(
+        docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(rows, "row")
+        .groupBy("class").agg(F.first("text").alias("text")))
+
+
+def shared_sizes(wanted: DataFrame, docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
+    """``class, common``: how many shingles of each class in ``wanted`` another one has too; classes with none are left out."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                own = shingle_set(text.as_py(), words).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), k)), pa.array(own)], names=["class", "shingle"])
+
+    # A shingle's texts are told apart by their least and greatest class, so a common one gathers no list.
+    found = stored(texts_of(wanted, docs, classes).select("class", "text").mapInArrow(shingles, "class long, shingle long"), "contested-shingles")
+    lone = found.groupBy("shingle").agg(F.min("class").alias("class"), F.max("class").alias("last")).filter(F.col("class") == F.col("last"))
+    own = found.groupBy("class").count().join(lone.groupBy("class").agg(F.count("*").alias("lone")), "class", "left")
+    return own.select("class", (F.col("count") - F.coalesce("lone", F.lit(0))).alias("common")).filter("common > 0")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs of classes ``a, b`` whose full sets have ``percent`` of their union in common."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes.select("class", "row"), "class")
-    wanted, _ = maybe_broadcast(cut_lineage(wanted), SMALL_IDS)
-    texts = cut_lineage(
-        docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(wanted, "row")
-        .groupBy("class").agg(F.first("text").alias("text")))
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("class")), docs, classes)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, held = None, None
@@ -167,13 +190,18 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     main = placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(
         F.max(F.struct("n", "component")).alias("m"), F.count("*").alias("parts")).filter("parts > 1").select(
         "band", F.col("m.component").alias("main"))
-    unsettled = placed.join(main, "band")
+    unsettled = cut_lineage(placed.join(main, "band"))
+    # No pair has more in common than its text with fewer shared shingles.
+    common = shared_sizes(unsettled.select("class"), docs, classes, words)
+    unsettled = cut_lineage(unsettled.join(common, "class").filter(100 * F.col("common") >= percent * F.col("size")))
+    reachable = F.expr(f"100 * least(common, common_b) >= {percent} * (size + size_b - least(common, common_b))")
     strays = unsettled.filter("component <> main").select(
-        "band", F.col("class").alias("b"), F.col("size").alias("size_b"), F.col("bits").alias("bits_b"), F.col("component").alias("other"))
+        "band", F.col("class").alias("b"), F.col("size").alias("size_b"), F.col("bits").alias("bits_b"), F.col("common").alias("common_b"),
+        F.col("component").alias("other"))
     rest = unsettled.withColumnRenamed("class", "a").join(
         strays, (unsettled["band"] == strays["band"]) & (F.col("component") != F.col("other"))
         # Two strays meet once.
-        & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("b"))) & chance).select("a", "b").distinct()
+        & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("b"))) & reachable & chance).select("a", "b").distinct()
     found = confirmed(cut_lineage(rest), docs, classes, words, percent)
     # Components stand for the links already found.
     parts = connected_components(parts.toDF("a", "b").unionByName(found))
