@@ -36,7 +36,7 @@ UPPER, LOWERED = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Frequent words that are sent to every worker at most; more are joined instead.
 SENT_WORDS, SENT_BYTES = 1_000_000, 64_000_000
 BLOCK = 4096  # words of a text that stay together when words are joined
-BUFFER = 4_000_000  # words whose phrases a task counts at once
+BUFFER = 1_500_000  # words whose phrases a task counts at once
 PAGE_WORDS = 1_000_000  # words of the corpus for each page
 BITMAP_BITS = 27
 FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
