@@ -12,9 +12,9 @@ own, all groups in the same jobs. The steps:
 3. Density uses a Gaussian kernel rounded to units of 1e-9 and summed as exact
    decimals, so ties are exact. The rounded kernel is zero beyond 4.63 dc, so
    a grid of that width loses nothing.
-4. The parent of a point is its nearest strictly denser point. Found within
-   the density radius it is final; the rest descend a hierarchy of cells that
-   know their greatest density, and meet only the sites of the cells left.
+4. The parent of a point is its nearest strictly denser point. The search
+   descends a hierarchy of cells that know their greatest density, and meets
+   only the sites of the cells left.
 5. Scores ``gamma = delta / dmax * rho / max(rho)``, the first local peak of
    the ratio of successive gaps between the sorted distinct scores gives the cluster count k, the points holding the k highest scores
    are centres, and every other point inherits a label by pointer jumping up
@@ -50,6 +50,7 @@ KERNEL_UNITS = 1_000_000_000
 # round(exp(-(d/dc)^2) * 1e9) is 0 once (d/dc)^2 > ln(2e9), i.e. d > 4.6278 dc.
 KERNEL_REACH = 4.63
 RHO_TYPE = T.DecimalType(38, 0)
+SUM_BITS = 30  # low bits of a density that are summed on their own
 HISTOGRAM_BUCKETS = 1024
 EXACT_TAIL_ROWS = 20_000
 # The parent search cuts a group's extent into 2 ** CELL_BITS cells a side at its finest, LEVEL_BITS at a time.
@@ -129,7 +130,6 @@ class DensityPeaks:
         self.fixed_dc = fixed_dc
         self._info: dict[str, GroupInfo] | None = None
         self._density = None
-        self._density_pairs = None
         self._parents = None
         self._graph = None
         self._ranks = None
@@ -244,17 +244,17 @@ class DensityPeaks:
             pairs = pairs.withColumn("d", euclid(F.col("a_x"), F.col("a_y"), F.col("b_x"), F.col("b_y")))
             pairs = pairs.filter(F.col("d") <= F.col("a__width"))
             ratio = F.col("d") / F.col("a_dc")
-            pairs = pairs.withColumn(
-                "k", F.floor(F.exp(-(ratio * ratio)) * KERNEL_UNITS + 0.5).cast("long")
-            ).select(GROUP, "a_sid", "b_sid", "a_w", "b_w", "b_min_id", "b_max_id",
-                     "a_min_id", "a_max_id", "d", "k")
-            self._density_pairs = cut_lineage(pairs)
-            contrib = self._density_pairs.select(
-                GROUP, F.col("a_sid").alias("sid"), (F.col("b_w").cast(RHO_TYPE) * F.col("k")).alias("c")
-            ).unionByName(self._density_pairs.select(
-                GROUP, F.col("b_sid").alias("sid"), (F.col("a_w").cast(RHO_TYPE) * F.col("k")).alias("c")
-            ))
-            sums = contrib.groupBy(GROUP, "sid").agg(F.sum("c").alias("_near"))
+            k = F.floor(F.exp(-(ratio * ratio)) * KERNEL_UNITS + 0.5).cast("long")
+            # Each pair adds to both its sites and goes straight into the sums; pairs are never written. A sum is kept
+            # in two longs, as decimals would leave the generated code.
+            added = pairs.withColumn("_k", k).select(GROUP, F.explode(F.array(
+                F.struct(F.col("a_sid").alias("sid"), (F.col("b_w") * F.col("_k")).alias("c")),
+                F.struct(F.col("b_sid").alias("sid"), (F.col("a_w") * F.col("_k")).alias("c")))).alias("_p"),
+            ).select(GROUP, "_p.sid", "_p.c")
+            sums = added.groupBy(GROUP, "sid").agg(
+                F.sum(F.shiftright("c", SUM_BITS)).alias("_high"),
+                F.sum(F.col("c").bitwiseAND(F.lit((1 << SUM_BITS) - 1))).alias("_low"),
+            ).select(GROUP, "sid", (F.col("_high").cast(RHO_TYPE) * (1 << SUM_BITS) + F.col("_low")).cast(RHO_TYPE).alias("_near"))
             dens = sites.join(sums, on=[GROUP, "sid"], how="left").withColumn(
                 "rho_units",
                 ((F.col("w") - 1).cast(RHO_TYPE) * KERNEL_UNITS + F.coalesce(F.col("_near"), F.lit(0).cast(RHO_TYPE)))
@@ -279,48 +279,15 @@ class DensityPeaks:
         groups = self._ok_groups()
         dmax = self.diameters()
         highest = self.conv.parent_tie == "highest"
-        pairs = self._density_pairs
-        r = dens.select(GROUP, "sid", "rho_units")
-        ra = r.select(GROUP, F.col("sid").alias("a_sid"), F.col("rho_units").alias("a_rho"))
-        rb = r.select(GROUP, F.col("sid").alias("b_sid"), F.col("rho_units").alias("b_rho"))
-        p = pairs.join(ra, on=[GROUP, "a_sid"]).join(rb, on=[GROUP, "b_sid"])
-        a_denser = F.col("a_rho") > F.col("b_rho")
-
-        def tie(min_id, max_id):
-            return -F.col(max_id) if highest else F.col(min_id)
-
-        def pid(min_id, max_id):
-            return F.col(max_id) if highest else F.col(min_id)
-
-        cand = p.filter(F.col("a_rho") != F.col("b_rho")).select(
-            GROUP,
-            F.when(a_denser, F.col("b_sid")).otherwise(F.col("a_sid")).alias("sid"),
-            F.struct(
-                F.col("d").alias("d"),
-                F.when(a_denser, tie("a_min_id", "a_max_id")).otherwise(tie("b_min_id", "b_max_id")).alias("t"),
-                F.when(a_denser, F.col("a_sid")).otherwise(F.col("b_sid")).alias("psid"),
-                F.when(a_denser, pid("a_min_id", "a_max_id")).otherwise(pid("b_min_id", "b_max_id")).alias("pid"),
-            ).alias("c"),
-        )
-        found = cand.groupBy(GROUP, "sid").agg(F.min("c").alias("c")).select(
-            GROUP, "sid", F.col("c.psid").alias("parent_sid"), F.col("c.pid").alias("parent_id"),
-            F.col("c.d").alias("delta"))
-        found = cut_lineage(found)
-        resolved = [found]
         roots = dens.filter(F.col("rho_units") == F.col("max_rho_units"))
-        pending = dens.filter(F.col("rho_units") < F.col("max_rho_units")).join(
-            found.select(GROUP, "sid"), on=[GROUP, "sid"], how="left_anti")
-        pending = cut_lineage(pending.select(GROUP, "sid", "x", "y", "rho_units"))
-        if n_pending := pending.count():
-            resolved.append(nearest_denser_sites(dens, pending, highest, n_pending))
+        searching = dens.filter(F.col("rho_units") < F.col("max_rho_units")).select(GROUP, "sid", "x", "y", "rho_units")
         dm = _group_table(self.spark, {g: {"dmax": dmax[g]} for g in groups}, "dmax double")
         root_rows = roots.join(dm, on=GROUP).select(
             GROUP, "sid", F.lit(None).cast("long").alias("parent_sid"),
             F.lit(None).cast("long").alias("parent_id"), F.col("dmax").alias("delta"))
-        allp = resolved[0]
-        for extra in resolved[1:]:
-            allp = allp.unionByName(extra)
-        self._parents = cut_lineage(allp.unionByName(root_rows))
+        if n_searching := searching.count():
+            root_rows = root_rows.unionByName(nearest_denser_sites(dens, searching, highest, n_searching))
+        self._parents = cut_lineage(root_rows)
         return self._parents
 
     # ----------------------------------------------------------------- graph
