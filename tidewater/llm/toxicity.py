@@ -70,12 +70,14 @@ class SentenceModel:
 
 
 def fit_sentence_model(
-    texts: list[str], labels: list[int], epochs: int = 12, batch: int = 128, rate: float = 0.05, decay: float = 3e-5,
+    texts: list[str], labels: list[int], epochs: int = 12, batch: int = 128, rate: float = 0.05, decay: float = 1e-4,
     min_docs: int = 5, seed: int = 3,
 ) -> SentenceModel:
     """Fit the sentence model to labelled documents by Adam on the noisy-or likelihood.
 
-    Features of fewer than ``min_docs`` documents are left out. Without both
+    Features of fewer than ``min_docs`` documents are left out. ``decay`` pulls
+    weights towards zero; choose it on labelled documents kept out of the fit,
+    never on those that the model is measured with. Without both
     labels the model says 0 or 1 for all texts alike.
     """
     if len(set(labels)) < 2:
