@@ -199,6 +199,15 @@ def test_benchmark_passages_with_replaced_words(spark, docs, rows, empty):
     assert find_overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_long_benchmark_item(spark):
+    rng = random.Random(12)
+    item = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(20_000)]
+    texts = [" ".join(item), " ".join(item[9000:9015]), " ".join(item[9000:9008]), " ".join(reversed(item))]
+    found = find_overlaps(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                          spark.createDataFrame([(5, " ".join(item))], "item_id long, text string"))
+    assert {(r.doc_id, r.equal_words) for r in found.collect()} == {(0, 15), (1, 15)}
+
+
 def test_masks_hit_every_accepted_passage():
     for n in range(1, OVERLAP_WORDS + 1):
         masks = [m for m, (low, high) in MASKS.items() if low <= n <= high]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tidewater.llm import stages
 
@@ -30,3 +32,16 @@ def test_stages_keep_columns_and_take_effect(spark, data_dir):
     assert docs.groupBy("doc_id").count().agg({"count": "max"}).first()[0] <= 2
     stored = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert stored.count() == docs.count()
+
+
+def test_stages_keep_further_columns_and_take_empty_tables(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    names = ["_row", "_hit", "_W", "_host", "_copies", "row", "words", "held_1"]
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    docs = docs.select("*", *[F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, folder)
+        assert out.columns == docs.columns
+        assert all(r[n] == f"{n}{r.doc_id}" for r in out.collect() for n in names)
+        assert stage(spark, docs.limit(0), folder).count() == 0
+    assert corpus_pipeline.STAGES[-1][1](spark, docs.limit(0), folder).count() == 0

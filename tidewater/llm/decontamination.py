@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.tables import own_names
 from tidewater.operators.grid import maybe_broadcast
 from tidewater.session import cut_lineage
 
@@ -25,6 +26,7 @@ OVERLAP_WORDS = 15
 SIMILARITY = 0.8
 WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{N}]+', 0)"
 SMALL_ROWS = 200_000
+SMALL_WORDS = 2_000_000  # words of all items that every executor may hold
 
 
 def _seeds(words: DataFrame, keys: list[str], masks: list[str], items: bool = False) -> DataFrame:
@@ -55,20 +57,23 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: int = OVERLAP_
     nothing. Equal rows of either table give one result.
     """
     train = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    items = benchmark.select("item_id", F.expr(WORDS).alias("words")).dropna().dropDuplicates()
+    items = cut_lineage(benchmark.select("item_id", F.expr(WORDS).alias("words")).dropna().dropDuplicates().select(
+        F.xxhash64("item_id", "words").alias("item"), "item_id", "words"))
     lengths = [r.n for r in items.select(F.least(F.size("words"), F.lit(15)).alias("n")).distinct().collect()]
     masks = [m for m, (low, high) in MASKS.items() if any(low <= n <= high for n in lengths)] or list(MASKS)[:1]
-    seeds, _ = maybe_broadcast(
-        cut_lineage(_seeds(items.withColumn("item_words", F.col("words")), ["item_id", "item_words"], masks, items=True)
-                    .withColumnRenamed("at", "item_at")), SMALL_ROWS)
+    seeds, _ = maybe_broadcast(cut_lineage(_seeds(items, ["item"], masks, items=True).withColumnRenamed("at", "item_at")), SMALL_ROWS)
     hits = (
         _seeds(train.select("row", F.expr(WORDS).alias("words")), ["row"], masks).join(seeds, "seed")
         # Hits on one diagonal compare the same words.
-        .groupBy("row", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.first("item_words").alias("item_words"), F.sort_array(F.collect_set("item_at")).alias("hits"))
+        .groupBy("row", "item", (F.col("at") - F.col("item_at")).alias("shift"))
+        .agg(F.sort_array(F.collect_set("item_at")).alias("hits"))
     )
     hits, _ = maybe_broadcast(cut_lineage(hits.withColumnRenamed("row", "hit_row")), SMALL_ROWS // 10)
-    found = train.join(hits, F.col("row") == F.col("hit_row")).withColumn("words", F.expr(WORDS))
+    # Words of items join here only, so that seeds and hits stay narrow however long an item is.
+    item_words = items.withColumnRenamed("words", "item_words")
+    if (items.agg(F.sum(F.size("words"))).first()[0] or 0) <= SMALL_WORDS:
+        item_words = F.broadcast(item_words)
+    found = train.join(hits, F.col("row") == F.col("hit_row")).join(item_words, "item").withColumn("words", F.expr(WORDS))
     equal = found.withColumn("same", F.expr(
         "transform(item_words, (w, i) -> if(i + shift >= 0 and i + shift < size(words) and words[greatest(i + shift, 0)] = w, 1, 0))")
     ).withColumn("need", F.least(F.lit(overlap), F.size("item_words")))
@@ -82,6 +87,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: int = OVERLAP_
         F.max("equal_words").alias("equal_words"))
 
 
+@own_names
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage; columns and repeated rows stay as they are."""
     found, _ = maybe_broadcast(cut_lineage(find_overlaps(docs, benchmark).select(F.col("row").alias("_hit")).distinct()), SMALL_ROWS)

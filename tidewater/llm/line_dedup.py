@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import stored
+from tidewater.llm.tables import own_names, stored
 from tidewater.operators.grid import maybe_broadcast
 
 FREQUENCY_GROUPS = 1 << 14  # words are counted in this many groups, which bounds the table of counts
@@ -95,6 +95,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         starts, places["doc_id"].eqNullSafe(starts["doc_id"]) & (places["row"] == starts["row"]) & (places["at"] == starts["at"]), "left_anti")
 
 
+@own_names
 def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` lists; all rows and columns stay."""
     gone = repeated_lines(docs, percent).groupBy(F.col("row").alias("_row")).agg(F.collect_set("at").alias("_gone"))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import stored
+from tidewater.llm.tables import own_names, stored
 from tidewater.operators.grid import maybe_broadcast
 from tidewater.session import cut_lineage
 
@@ -71,6 +71,7 @@ def spans_of(text: str, pattern: str, kind: str, condition: str = "true") -> Col
             s -> s.found), cast(array() as array<{SPAN}>))""")
 
 
+@own_names
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with ``spans``: data found by form, in the order of ``PATTERNS``, then by position.
 

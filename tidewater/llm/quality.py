@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.tables import own_names
 from tidewater.operators.grid import maybe_broadcast
 from tidewater.session import cut_lineage
 
@@ -22,6 +23,7 @@ HOST_LIMIT = 0.5
 WINDOW = 5
 
 
+@own_names
 def measure_documents(docs: DataFrame) -> DataFrame:
     """Add the measures that the rules use to ``docs``, in columns starting with ``q_``.
 
@@ -92,6 +94,7 @@ def with_verdicts(measured: DataFrame, host: str = "source") -> DataFrame:
     )
 
 
+@own_names
 def apply_quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     """``docs`` with the ``q_`` measures, ``q_failed``, ``q_host_rate`` and ``q_kept``.
 
@@ -103,10 +106,11 @@ def apply_quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     return with_verdicts(cut_lineage(measure_documents(docs.select(*[c for c in docs.columns if not c.startswith("q_")]))), host)
 
 
+@own_names
 def remove_failing(docs: DataFrame, host: str = "source") -> DataFrame:
     """``docs`` without the documents that ``apply_quality_rules`` doesn't keep; no text is written or shuffled for it."""
     row = F.xxhash64("doc_id", "text", host)
-    measured = cut_lineage(measure_documents(docs.select(row.alias("_row"), "text", host)).drop("text"))
-    failing = cut_lineage(with_verdicts(measured, host).filter("not q_kept").select("_row").distinct())
+    measured = cut_lineage(measure_documents(docs.select(row.alias("row"), "text", host)).drop("text"))
+    failing = cut_lineage(with_verdicts(measured, host).filter("not q_kept").select(F.col("row").alias("_row")).distinct())
     failing, _ = maybe_broadcast(failing, SMALL_ROWS)
     return docs.join(failing, row == F.col("_row"), "left_anti")
