@@ -412,12 +412,10 @@ def normalized_distance_graph(spark: SparkSession, folder: str) -> DataFrame:
 def spectral_embedding(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The k eigenpairs of largest magnitude of each tab-separated file's normalised distance graph."""
     from tidewater.operators.spectral import leading_eigenpairs
-    from tidewater.operators.spectral import normalized_distance_graph as graph_of
 
-    points = _tsv_points(spark, folder)
-    graph, _ = graph_of(points)
-    ids = points.join(graph.select(dp.GROUP).distinct(), on=dp.GROUP, how="left_semi").select(dp.GROUP, "id")
-    return _ungroup(leading_eigenpairs(graph, ids, k=k)).select("file_name", "component", "id", "eigenvalue", "value")
+    found = leading_eigenpairs(_tsv_points(spark, folder), k=k)
+    return _ungroup(found).select("file_name", "component", "id", "eigenvalue", "value")
+
 
 DELIMITED_POINTS_SQL = r"""
 WITH raw AS (
