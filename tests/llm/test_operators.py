@@ -239,6 +239,24 @@ def test_personal_data_and_disclosing_terms(spark, empty):
     assert sanitise(empty).count() == 0
 
 
+def test_personal_data_in_a_long_text(spark):
+    # Addresses and numbers are made up for the test.
+    text = " ".join(f"Näme{i % 97} mail a{i}@ex.org or call +49 30 {1_000_000 + i}, host 10.0.{i % 250}.{i % 300}" for i in range(16_000))
+    assert len(text) > 1_000_000
+    docs = spark.createDataFrame([(1, text), (2, "mail or call")], "doc_id long, text string")
+    found = {r.doc_id: r for r in sanitise(docs).collect()}
+    spans, clean = found[1].spans, text
+    assert Counter(s.kind for s in spans if s.kind != "term") == {
+        "email": 16_000, "phone": 16_000, "ip": sum(i % 300 <= 255 for i in range(16_000))}
+    assert all(text[s.start : s.end] == s.value for s in spans)
+    pieces, at = [], 0
+    for s in sorted(spans, key=lambda s: s.start):
+        pieces += [text[at : s.start], f"[{s.kind}]"]
+        at = s.end
+    assert found[1].sanitised == "".join(pieces) + text[at:]
+    assert found[2].sanitised == "mail or call"
+
+
 def test_terms_disclose_people_named_once(spark):
     # Names, addresses and numbers are made up for the test.
     rows = [(1, "Élodie Wu lives here\n\nand the\nnumber is +1 (555) 010-9999 here"), (2, "the number is here and lives")]

@@ -35,6 +35,7 @@ LETTER = r"[\p{L}\p{M}]"
 DISCLOSURE = 0.9
 PRIOR = 0.5  # documents' worth of weight on a term being unrelated
 SMALL_TERMS = 300_000
+RUN = 256
 SPAN = "struct<kind: string, start: int, end: int, value: string>"
 
 
@@ -54,21 +55,33 @@ def _accepted(kind: str) -> str:
     return "true"
 
 
+def _runs(items: str) -> str:
+    """SQL: the array ``items`` cut into arrays of ``RUN`` elements.
+
+    Adding to an array or a string copies it, so results grow within a run only and runs are put together once.
+    """
+    return f"""transform(array({items}), z -> transform(
+        sequence(0, greatest(size(z) - 1, 0) div {RUN}), i -> slice(z, i * {RUN} + 1, {RUN})))[0]"""
+
+
 def spans_of(text: str, pattern: str, kind: str, condition: str = "true") -> Column:
     """Spans of all matches of ``pattern`` (SQL) in the column ``text`` for which ``condition`` on ``x.m`` holds.
 
     The text between matches and the matches take turns, so their lengths add up to positions.
     """
     matches = f"regexp_extract_all({text}, {pattern}, 0)"
+    parts = f"zip_with(slice(split({text}, {pattern}), 1, size({matches})), {matches}, (gap, m) -> struct(gap, m))"
     return F.expr(f"""
-        if({text} rlike {pattern}, aggregate(
-            zip_with(slice(split({text}, {pattern}), 1, size({matches})), {matches}, (gap, m) -> struct(gap, m)),
-            named_struct('at', 0, 'found', cast(array() as array<{SPAN}>)),
-            (s, x) -> named_struct(
-                'at', s.at + length(x.gap) + length(x.m),
-                'found', if({condition}, concat(s.found, array(named_struct('kind', '{kind}', 'start', s.at + length(x.gap),
-                    'end', s.at + length(x.gap) + length(x.m), 'value', x.m))), s.found)),
-            s -> s.found), cast(array() as array<{SPAN}>))""")
+        if({text} rlike {pattern}, aggregate({_runs(parts)},
+            named_struct('at', 0, 'runs', cast(array() as array<array<{SPAN}>>)),
+            (a, run) -> transform(array(aggregate(run,
+                named_struct('at', a.at, 'found', cast(array() as array<{SPAN}>)),
+                (s, x) -> named_struct(
+                    'at', s.at + length(x.gap) + length(x.m),
+                    'found', if({condition}, concat(s.found, array(named_struct('kind', '{kind}', 'start', s.at + length(x.gap),
+                        'end', s.at + length(x.gap) + length(x.m), 'value', x.m))), s.found)))),
+                r -> named_struct('at', r.at, 'runs', concat(a.runs, array(r.found))))[0],
+            a -> flatten(a.runs)), cast(array() as array<{SPAN}>))""")
 
 
 @own_names
@@ -86,13 +99,20 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def _replaced(shown: str) -> str:
-    """SQL: ``text`` with every one of its ``spans`` replaced by ``shown``, an expression on the span ``s``."""
+    """SQL: ``text`` with every one of its ``spans`` replaced by ``shown``, an expression on the span ``s``.
+
+    Each run of spans works on its own piece of the text, as finding a position takes a walk from the start.
+    """
     return f"""
-        if(size(spans) = 0, text, aggregate(array_sort(transform(spans, s -> struct(s.start, s.end, s.kind))),
-            named_struct('at', 0, 'out', ''),
-            (a, s) -> if(s.start < a.at, a, named_struct('at', s.end,
-                'out', concat(a.out, substring(text, a.at + 1, s.start - a.at), {shown}))),
-            a -> concat(a.out, substring(text, a.at + 1))))"""
+        if(size(spans) = 0, text, aggregate(
+            {_runs("array_sort(transform(spans, s -> struct(s.start, s.end, s.kind)))")},
+            named_struct('at', 0, 'outs', cast(array() as array<string>)),
+            (a, run) -> transform(array(aggregate(run,
+                named_struct('at', a.at, 'piece', substring(text, a.at + 1, array_max(transform(run, s -> s.end)) - a.at), 'out', ''),
+                (p, s) -> if(s.start < p.at, p, named_struct('at', s.end, 'piece', p.piece,
+                    'out', concat(p.out, substring(p.piece, p.at - a.at + 1, s.start - p.at), {shown}))))),
+                r -> named_struct('at', r.at, 'outs', concat(a.outs, array(r.out))))[0],
+            a -> concat(array_join(a.outs, ''), substring(text, a.at + 1))))"""
 
 
 def disclosing_terms(found: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
@@ -142,7 +162,7 @@ def sanitise(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
         terms = F.broadcast(terms)
     joined = found.join(terms, "row", "left").withColumn(
         "_p", F.concat(F.lit(f"(?<!{LETTER})(?:"), F.array_join("terms", "|"), F.lit(f")(?!{LETTER})")))
-    joined = joined.withColumn("_t", F.when(F.col("_p").isNotNull(), spans_of("text", "_p", "term")))
-    joined = joined.withColumn("spans", F.expr(
-        "concat(spans, coalesce(filter(_t, t -> not exists(spans, b -> b.start < t.end and t.start < b.end)), slice(spans, 1, 0)))"))
+    # Terms are looked for beside the data found by form, so they can't touch it.
+    joined = joined.withColumn("_rest", F.when(F.col("_p").isNotNull(), F.expr(_replaced("repeat(' ', s.end - s.start)"))))
+    joined = joined.withColumn("spans", F.concat("spans", F.coalesce(spans_of("_rest", "_p", "term"), F.slice("spans", 1, 0))))
     return joined.select("doc_id", "spans", F.expr(_replaced("'[', s.kind, ']'")).alias("sanitised"))
