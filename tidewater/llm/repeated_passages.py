@@ -10,7 +10,9 @@ their short parts ranks lowest. So the rounds are:
    represented by the lowest-ranked seed in it; neighbouring strings with the same one
    form a run. Runs whose seed occurs nowhere else are unique and drop out.
 2. Rank whole runs. A run that occurs twice has only repeated strings.
-3. What is left are the edges of repeats: their single strings are ranked.
+3. What is left are the edges of repeats. Neighbouring strings of a run overlap in
+   most of their bytes; where this core occurs once, none of them is repeated.
+4. The single strings that remain are ranked.
 
 Rounds meet in Spark by grouping ranks. Counts come before rows move, so a
 passage in very many documents is no heavy group.
@@ -29,10 +31,11 @@ from pyspark.sql import functions as F
 from tidewater.llm.tables import stored
 
 SEED_BYTES = 64
+CORES = 4  # parts of a run, each with a core of its own
 SMALL_RUNS = 2_000_000  # runs, at 16 bytes each, that may be sent to every executor
 BLOCK_BYTES = 1 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
-RUNS = "row long, seed long, rank long, start int, n int"
+RUNS = "row long, seed long, rank long, start int, n int, place int, " + ", ".join(f"core{j} int" for j in range(CORES))
 
 
 def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -53,17 +56,22 @@ def _byte_ranks() -> np.ndarray:
 BYTE_RANKS = _byte_ranks()
 
 
-def _ranks(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ranks of all strings of ``SEED_BYTES`` and of ``length`` bytes, by doubling."""
-    rank, size, seeds = BYTE_RANKS[np.frombuffer(data, np.uint8)], 1, None
-    while size * 2 <= length:
+def _ranks(data: bytes, lengths: tuple[int, ...]) -> list[np.ndarray]:
+    """Ranks of all strings of each of the ``lengths``, by doubling."""
+    rank, size, found = BYTE_RANKS[np.frombuffer(data, np.uint8)], 1, {}
+    while True:
+        for n in lengths:
+            if size <= n < 2 * size:
+                found[n] = rank if n == size else _pair(rank[: len(rank) - (n - size)], rank[n - size :])
+        if size * 2 > max(lengths):
+            return [found[n] for n in lengths]
         rank = _pair(rank[:-size], rank[size:])
         size *= 2
-        if size == SEED_BYTES:
-            seeds = rank
-    if size < length:
-        rank = _pair(rank[: len(rank) - (length - size)], rank[length - size :])
-    return seeds, rank
+
+
+def _part_width(length: int) -> int:
+    """Number of neighbouring strings that share a core: a run has at most ``length - SEED_BYTES + 1``."""
+    return -(-(length - SEED_BYTES + 1) // CORES)
 
 
 def _lowest(x: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,32 +84,41 @@ def _lowest(x: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return x, at
 
 
-def _blocks(data: bytes, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Start, seed ranks and ranks of all ``length``-byte strings, for a block of a long text at a time."""
+def _blocks(data: bytes, length: int, *others: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Start, and ranks of all strings of ``length`` and of each other length, for a block of a long text at a time."""
     for at in range(0, len(data) - length + 1, BLOCK_BYTES):
-        seeds, ranks = _ranks(data[at : at + BLOCK_BYTES + length - 1], length)
-        yield at, seeds, ranks
+        yield at, _ranks(data[at : at + BLOCK_BYTES + length - 1], (length, *others))
 
 
 def find_runs(docs: DataFrame, length: int) -> DataFrame:
-    """The runs of every text: ``row, seed, rank, start, n``, for ``n`` strings from byte ``start`` on."""
+    """The runs of every text: ``row, seed, rank, start, n, place, core0 ...``, for ``n`` strings from byte ``start`` on.
+
+    Their seed lies at byte ``place``. Part j of a run has the strings that start from ``j * width`` to
+    ``(j + 1) * width - 1`` bytes before it, and ``core{j}`` is a short rank of the bytes that they all hold.
+    """
+    width = _part_width(length)
+
+    names = ["row", "seed", "rank", "start", "n", "place", *(f"core{j}" for j in range(CORES))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, parts = [], []
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                for at, seeds, ranks in _blocks((text.as_py() or "").encode(), length):
+                for at, (ranks, seeds, cores) in _blocks((text.as_py() or "").encode(), length, SEED_BYTES, length - width + 1):
                     seeds, places = _lowest(seeds, length - SEED_BYTES + 1)
                     starts = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
                     ends = np.r_[starts[1:], len(seeds)]
                     whole = _pair(_pair(ranks[starts], ranks[ends - 1]), (ends - starts).astype(np.uint64))
-                    parts.append((seeds[starts], whole, starts + at, ends - starts))
+                    place = places[starts]
+                    # Parts without a string in the run may lie outside the text; what they get isn't used.
+                    core = [cores[np.clip(place - j * width, 0, len(cores) - 1)].astype(np.uint32).view(np.int32) for j in range(CORES)]
+                    parts.append((seeds[starts], whole, starts + at, ends - starts, place + at, *core))
                     rows.append(np.full(len(starts), row, np.int64))
             if rows:
-                seeds, whole, starts, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+                seeds, whole, *numbers = (np.concatenate(x) for x in zip(*parts, strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(rows)), pa.array(seeds.view(np.int64)), pa.array(whole.view(np.int64)),
-                     pa.array(starts.astype(np.int32)), pa.array(n.astype(np.int32))], names=["row", "seed", "rank", "start", "n"])
+                     *(pa.array(x.astype(np.int32)) for x in numbers)], names=names)
 
     return docs.select("row", "text").mapInArrow(run, RUNS)
 
@@ -115,7 +132,7 @@ def _strings_of(texts: DataFrame, length: int) -> DataFrame:
                     batch.column(0).to_pylist(), batch.column(1), batch.column(2), batch.column(3), strict=True):
                 starts, sizes = np.array(starts.as_py()), np.array(sizes.as_py())
                 wanted = np.sort(np.repeat(starts, sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes))
-                for at, _, ranks in _blocks(text.as_py().encode(), length):
+                for at, (ranks,) in _blocks(text.as_py().encode(), length):
                     own = wanted[(wanted >= at) & (wanted < at + BLOCK_BYTES)]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(own), row, np.int64)), pa.array(own.astype(np.int32)),
@@ -124,6 +141,18 @@ def _strings_of(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, "row long, start int, rank long")
 
 
+def _with_repeated_core(edges: DataFrame, length: int) -> DataFrame:
+    """The parts of runs whose core occurs in another run too: ``row, start, n``."""
+    width = _part_width(length)
+    parts = edges.select("row", "seed", "start", "n", "place", F.posexplode(F.array(*[f"core{j}" for j in range(CORES)])).alias("part", "core"))
+    parts = parts.select(
+        "row", "seed", "part", "core", F.greatest("start", F.col("place") - (F.col("part") + 1) * width + 1).alias("start"),
+        F.least(F.col("start") + F.col("n"), F.col("place") - F.col("part") * width + 1).alias("end")).filter("start < end")
+    key = ["seed", "part", "core"]
+    repeated = parts.groupBy(key).agg(F.count("*").alias("times")).filter("times > 1").select(key)
+    return parts.join(repeated, key, "left_semi").select("row", "start", (F.col("end") - F.col("start")).alias("n"))
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     """Remove every byte that a ``length``-byte string covers which starts anywhere else too.
 
@@ -138,13 +167,15 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     seeds = ranked.groupBy("seed").agg(F.count("*").alias("kinds"), F.max("times").alias("most"))
     seeds = seeds.filter("kinds > 1 or most > 1")
     ranked = stored(ranked.join(seeds.select("seed", "kinds"), "seed").select("rank", "times", "first_row", "kinds"), "ranked")
-    live = stored(runs.select("row", "rank", "start", "n").join(ranked, "rank").select(
-        "row", "start", "n", (F.col("times") > 1).alias("whole"),
+    cores = [f"core{j}" for j in range(CORES)]
+    live = stored(runs.join(ranked, "rank").select(
+        "row", "seed", "start", "n", "place", *cores, (F.col("times") > 1).alias("whole"),
         # One copy of a repeated run speaks for it where its seed has other runs.
         ((F.col("kinds") > 1) & ((F.col("times") == 1) | (F.col("row") == F.col("first_row")))).alias("edge")), "live-runs")
-    edges = live.filter("edge").groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("e")).select(
+    parts = stored(_with_repeated_core(live.filter("edge"), length), "edge-parts")
+    edges = parts.groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("e")).select(
         "row", F.col("e.start").alias("starts"), F.col("e.n").alias("sizes"))
-    if live.filter("edge").count() <= SMALL_RUNS:
+    if parts.count() <= SMALL_RUNS:
         edges = F.broadcast(edges)
     strings = stored(_strings_of(named.join(edges, "row").select("row", "text", "starts", "sizes"), length), "edge-strings")
     repeated = strings.groupBy("rank").agg(F.count("*").alias("times")).filter("times > 1").select("rank")
