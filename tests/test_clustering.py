@@ -95,6 +95,36 @@ def test_nearest_denser_site_at_any_distance(spark, highest):
         assert (parent, delta) == (ties.max() if highest else ties.min(), pytest.approx(d.min(), rel=1e-12))
 
 
+def test_search_for_denser_sites_shuffles_no_met_cells(spark, monkeypatch, capsys):
+    """A site meets hundreds of cells; only its least distance to them may be shuffled, or large harbours fill the disks."""
+    rows = [("g", i, float(i % 20), float(i // 20), i * 7 % 40, i) for i in range(400)]
+    dens = spark.createDataFrame(rows, f"{dp.GROUP} string, sid long, x double, y double, rho_units long, min_id long").withColumn("max_id", F.col("min_id"))
+    cut = dp.cut_lineage
+
+    def explained(df):
+        df.explain()
+        return cut(df)
+
+    monkeypatch.setattr(dp, "cut_lineage", explained)
+    assert dp.nearest_denser_sites(dens, dens.filter("rho_units < 39"), True, len(rows)).count() == 390
+    plans = capsys.readouterr().out
+    assert "partial_min(_far" in plans and "Window" not in plans
+
+
+def test_search_radius_holds_the_wanted_pairs(spark, blobs):
+    """The radius is the least on the ladder whose cells hold enough pairs, wherever on the ladder it lies."""
+    job = DensityPeaks(points_frame(spark, blobs))
+    info, span = job.info, max(np.ptp(blobs, axis=0))
+    for target in (1, 50, 3000, info["g"].pairs):
+        held = {}
+        for lv in range(dp.RADIUS_LEVELS + 1):
+            ratio = 2.0 ** (lv - dp.RADIUS_LEVELS + 2)
+            _, w = np.unique(np.floor((blobs - blobs.min(axis=0)) / (span * ratio / math.sqrt(2))), axis=0, return_counts=True)
+            _, same = np.unique(blobs, axis=0, return_counts=True)
+            held[span * ratio] = (w * (w - 1) // 2).sum() - (same * (same - 1) // 2).sum()
+        assert dp.search_radius(job.sites, info, {"g": target})["g"] == pytest.approx(min(r for r, n in held.items() if n >= target))
+
+
 def test_summary_sizes_sum(spark, blobs):
     job = DensityPeaks(points_frame(spark, blobs), percent=30)
     rows = job.summary().collect()

@@ -28,9 +28,10 @@ ones ((m+1)-th distance, ties to the lowest id, labels from 0, k given).
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,7 +58,6 @@ EXACT_TAIL_ROWS = 20_000
 CELL_BITS = 24
 LEVEL_BITS = 3
 FEW_SITES = 32  # candidate sites for each searching one, on average, from which cells are not cut further
-SMALL_PROBE_ROWS = 200_000
 
 
 class ClusteringError(ValueError):
@@ -414,28 +414,14 @@ class DensityPeaks:
 # ---------------------------------------------------------------------------
 
 
-def nearest_candidate(cand: DataFrame, highest: bool, probes: int) -> DataFrame:
-    """Per probe site ``a_sid``: the nearest candidate, distance ties to the highest (or lowest) point id.
+def _closest(open_cells: DataFrame, meet: Callable[[DataFrame], DataFrame], distance: str) -> DataFrame:
+    """What ``meet`` gives for ``open_cells`` within each site's least ``distance``, which becomes its ``_best``.
 
-    Uses only fixed-width aggregates, which Spark runs as hash aggregations:
-    the least distance per probe (combined map-side), a broadcast join of that
-    small table back to the candidates, then the tie-break among the few
-    candidates at exactly that distance. ``probes`` bounds the broadcast side.
+    ``meet`` leaves out what lies beyond ``_best``. It runs twice, so that one number for each site is
+    shuffled and not everything the site meets, which can be hundreds of rows.
     """
-    cand = cand.select(GROUP, "a_sid", "d", "b_sid", "b_min_id", "b_max_id").persist()
-    best = cand.groupBy(GROUP, "a_sid").agg(F.min("d").alias("_bd"))
-    if probes <= SMALL_PROBE_ROWS:
-        best = F.broadcast(best)
-    at = cand.join(best, on=[GROUP, "a_sid"]).filter(F.col("d") == F.col("_bd"))
-    pick = F.max_by if highest else F.min_by
-    key = "b_max_id" if highest else "b_min_id"
-    out = at.groupBy(GROUP, F.col("a_sid").alias("sid")).agg(
-        pick("b_sid", key).alias("parent_sid"),
-        (F.max(key) if highest else F.min(key)).alias("parent_id"),
-        F.min("d").alias("delta"))
-    out = cut_lineage(out)
-    cand.unpersist()
-    return out
+    least = meet(open_cells).groupBy(GROUP, "a_sid").agg(F.min(distance).alias("_best"))
+    return meet(open_cells.drop("_best").join(least, [GROUP, "a_sid"]))
 
 
 def nearest_denser_sites(dens: DataFrame, pending: DataFrame, highest: bool, probes: int) -> DataFrame:
@@ -453,31 +439,42 @@ def nearest_denser_sites(dens: DataFrame, pending: DataFrame, highest: bool, pro
     def cell(axis: str) -> Column:
         return F.least(F.floor((F.col(axis) - F.col(f"_{axis}0")) / F.col("_side")), F.lit(2**CELL_BITS - 1)).cast("long")
 
+    # Densities are compared very often, and longs much faster than decimals.
+    greatest = dens.agg(F.max("rho_units")).first()[0]
+    exact = "long" if greatest < 2**63 else RHO_TYPE
     placed = cut_lineage(dens.join(box, GROUP).select(
-        GROUP, F.col("sid").alias("b_sid"), F.col("x").alias("b_x"), F.col("y").alias("b_y"), F.col("rho_units").alias("b_rho"),
-        F.col("min_id").alias("b_min_id"), F.col("max_id").alias("b_max_id"), cell("x").alias("_fx"), cell("y").alias("_fy")))
-    searching = [GROUP, "a_sid", "a_x", "a_y", "a_rho"]
-    open_cells = pending.select(GROUP, "sid", "x", "y", "rho_units").toDF(*searching).withColumns({"_cx": F.lit(0), "_cy": F.lit(0)})
-    own = Window.partitionBy(GROUP, "a_sid")
+        GROUP, F.col("sid").alias("b_sid"), F.col("x").alias("b_x"), F.col("y").alias("b_y"), F.col("rho_units").cast(exact).alias("b_rho"),
+        F.col("max_id" if highest else "min_id").alias("b_id"), cell("x").alias("_fx"), cell("y").alias("_fy")))
+    searching = [GROUP, "a_sid", "a_x", "a_y", "a_rho", "_best"]
+    open_cells = pending.select(GROUP, "sid", "x", "y", F.col("rho_units").cast(exact), F.lit(math.inf)).toDF(*searching).withColumns(
+        {"_cx": F.lit(0), "_cy": F.lit(0)})
     for shift in range(CELL_BITS - LEVEL_BITS, -1, -LEVEL_BITS):
         cells, _ = maybe_broadcast(placed.groupBy(
             GROUP, F.shiftright("_fx", shift).alias("_nx"), F.shiftright("_fy", shift).alias("_ny")).agg(
             F.max("b_rho").alias("_rho"), F.count("*").alias("_n"), F.min("b_x").alias("_left"), F.max("b_x").alias("_right"),
             F.min("b_y").alias("_low"), F.max("b_y").alias("_high"),
         ).withColumns({"_cx": F.shiftright("_nx", LEVEL_BITS), "_cy": F.shiftright("_ny", LEVEL_BITS)}))
-        met = open_cells.select(*searching, "_cx", "_cy").join(cells, [GROUP, "_cx", "_cy"]).filter("_rho > a_rho").select(
-            *searching, F.col("_nx").alias("_cx"), F.col("_ny").alias("_cy"), "_n",
-            F.expr("hypot(greatest(_left - a_x, a_x - _right, 0), greatest(_low - a_y, a_y - _high, 0))").alias("_near"),
-            F.expr("hypot(greatest(a_x - _left, _right - a_x), greatest(a_y - _low, _high - a_y))").alias("_far"))
-        # The margin keeps cells at exactly the best distance in spite of rounding.
-        open_cells = cut_lineage(met.withColumn("_best", F.min("_far").over(own)).filter("_near <= _best * (1 + 1e-9)").select(
-            *searching, "_cx", "_cy", "_n"))
+
+        def meet_cells(searched: DataFrame, cells: DataFrame = cells) -> DataFrame:
+            # The margin keeps cells at exactly the best distance in spite of rounding.
+            return searched.select(*searching, "_cx", "_cy").join(cells, [GROUP, "_cx", "_cy"]).filter("_rho > a_rho").select(
+                *searching, F.col("_nx").alias("_cx"), F.col("_ny").alias("_cy"), "_n",
+                F.expr("hypot(greatest(_left - a_x, a_x - _right, 0), greatest(_low - a_y, a_y - _high, 0))").alias("_near"),
+                F.expr("hypot(greatest(a_x - _left, _right - a_x), greatest(a_y - _low, _high - a_y))").alias("_far"),
+            ).filter("_near <= _best * (1 + 1e-9)")
+
+        open_cells = cut_lineage(_closest(open_cells, meet_cells, "_far").select(*searching, "_cx", "_cy", "_n"))
         if open_cells.agg(F.sum("_n")).first()[0] <= FEW_SITES * probes:
             break
     sites = placed.withColumns({"_cx": F.shiftright("_fx", shift), "_cy": F.shiftright("_fy", shift)})
-    found = open_cells.join(sites, [GROUP, "_cx", "_cy"]).filter("b_rho > a_rho").withColumn(
-        "d", euclid(F.col("a_x"), F.col("a_y"), F.col("b_x"), F.col("b_y")))
-    return nearest_candidate(found, highest, probes)
+
+    def meet_sites(searched: DataFrame) -> DataFrame:
+        return searched.select(*searching, "_cx", "_cy").join(sites, [GROUP, "_cx", "_cy"]).filter("b_rho > a_rho").withColumn(
+            "d", euclid(F.col("a_x"), F.col("a_y"), F.col("b_x"), F.col("b_y"))).filter("d <= _best * (1 + 1e-9)")
+
+    pick, extreme = (F.max_by, F.max) if highest else (F.min_by, F.min)
+    return _closest(open_cells, meet_sites, "d").filter("d = _best").groupBy(GROUP, F.col("a_sid").alias("sid")).agg(
+        pick("b_sid", "b_id").alias("parent_sid"), extreme("b_id").alias("parent_id"), F.min("d").alias("delta"))
 
 
 def _weighted_pairs_within(sites: DataFrame, width: DataFrame) -> DataFrame:
@@ -498,6 +495,7 @@ def _weighted_pairs_within(sites: DataFrame, width: DataFrame) -> DataFrame:
 
 
 RADIUS_LEVELS = 48
+RADIUS_STEP = 7  # divides the number of levels, counted from 0
 
 
 def search_radius(sites: DataFrame, info: dict[str, GroupInfo], targets: dict[str, int]) -> dict[str, float]:
@@ -506,36 +504,43 @@ def search_radius(sites: DataFrame, info: dict[str, GroupInfo], targets: dict[st
     Two points in one square cell of width r/sqrt(2) are within r of each
     other, so counting points per cell gives a lower bound on the pairs within
     r. The bound is computed for a ladder of radii (span * 2^-46 up to
-    4 * span) in one aggregation; the smallest radius whose bound reaches the
-    target is returned (4 * span, which holds every pair, when none does).
+    4 * span), first for every seventh and then for those below the one that
+    reaches the target, as each radius copies all sites once. The smallest
+    radius whose bound reaches the target is returned (4 * span, which holds
+    every pair, when none does).
     Coincident points are not counted, since only non-zero distances rank.
     """
-    spark = sites.sparkSession
     spans = {g: max(info[g].maxx - info[g].minx, info[g].maxy - info[g].miny, 1e-300) for g in targets}
-    # Cells are counted from the group's corner, or far-away coordinates would overflow their numbers.
-    params = _group_table(spark, {g: {"_span": v, "_minx": info[g].minx, "_miny": info[g].miny} for g, v in spans.items()},
-                          "_span double, _minx double, _miny double")
     top = RADIUS_LEVELS - 2
+    coarse = reached_levels(sites, info, targets, spans, {g: range(RADIUS_STEP - 1, RADIUS_LEVELS + 1, RADIUS_STEP) for g in targets})
+    fine = reached_levels(sites, info, targets, spans, {g: range(lv - RADIUS_STEP + 1, lv) for g, lv in coarse.items()})
+    return {g: spans[g] * 2.0 ** ((coarse | fine).get(g, RADIUS_LEVELS) - top) for g in targets}
+
+
+def reached_levels(sites: DataFrame, info: dict[str, GroupInfo], targets: dict[str, int], spans: dict[str, float],
+                   levels: dict[str, range]) -> dict[str, int]:
+    """The lowest of each group's ``levels`` at which its cells hold ``targets[g]`` non-zero pairs, for groups that have one."""
+    if not levels:
+        return {}
+    # Cells are counted from the group's corner, or far-away coordinates would overflow their numbers.
+    params = _group_table(sites.sparkSession, {
+        g: {"_span": spans[g], "_minx": info[g].minx, "_miny": info[g].miny, "_levels": list(lv)} for g, lv in levels.items()},
+        "_span double, _minx double, _miny double, _levels array<int>")
     s = sites.join(params, on=GROUP).select(
         GROUP, (F.col("x") - F.col("_minx")).alias("x"), (F.col("y") - F.col("_miny")).alias("y"), "w", "_span",
-        F.explode(F.sequence(F.lit(0), F.lit(RADIUS_LEVELS))).alias("lv"))
-    cell = F.col("_span") * F.pow(F.lit(2.0), (F.col("lv") - top).cast("double")) / math.sqrt(2.0)
+        F.explode("_levels").alias("lv"))
+    cell = F.col("_span") * F.pow(F.lit(2.0), (F.col("lv") - (RADIUS_LEVELS - 2)).cast("double")) / math.sqrt(2.0)
     per_cell = s.groupBy(GROUP, "lv", F.floor(F.col("x") / cell).alias("cx"), F.floor(F.col("y") / cell).alias("cy")) \
         .agg(F.sum("w").cast("double").alias("cw"))
     bounds = per_cell.groupBy(GROUP, "lv").agg(F.sum(F.col("cw") * (F.col("cw") - 1) / 2).alias("pairs"))
     coincident = sites.groupBy(GROUP).agg(
         F.sum(F.col("w").cast("double") * (F.col("w") - 1) / 2).alias("zero_pairs"))
-    rows = bounds.join(F.broadcast(coincident), on=GROUP).collect()  # groups x levels rows
     best: dict[str, int] = {}
-    for r in rows:
+    for r in bounds.join(F.broadcast(coincident), on=GROUP).collect():  # groups x levels rows
         g = r[GROUP]
-        if g in targets and r["pairs"] - r["zero_pairs"] >= targets[g]:
-            best[g] = min(best.get(g, RADIUS_LEVELS + 1), r["lv"])
-    out = {}
-    for g in targets:
-        lv = best.get(g)
-        out[g] = spans[g] * 4.0 if lv is None else spans[g] * 2.0 ** (lv - top)
-    return out
+        if r["pairs"] - r["zero_pairs"] >= targets[g]:
+            best[g] = min(best.get(g, r["lv"]), r["lv"])
+    return best
 
 
 def order_statistic(sites: DataFrame, info: dict[str, GroupInfo], targets: dict[str, int],
