@@ -155,3 +155,12 @@ def test_corpus_analyses_count_each_case_once(spark, tmp_path):
     assert [(d["doc_id"], d["pages"], d["distinct_html"]) for d in dup] == [("t20013_1", 2, 1)]
     years = plans.yearly_case_counts(spark, str(folder)).collect()
     assert [(y["year"], y["trial_level"], y["cases"]) for y in years] == [(2014, "一审", 2)]
+
+
+def test_pages_are_parsed_once_and_in_small_batches(spark, capsys):
+    """Parsing every page again for a filter on its text doubles the time; Arrow batches hold thousands of whole pages."""
+    pages = spark.createDataFrame([("t1.htm", "<p id='wenshu'>made up</p>")], "path string, html string")
+    records, _ = J.extract(pages)
+    records.select("claim_amount").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BatchEvalPython") == 1 and "ArrowEvalPython" not in plan
