@@ -123,3 +123,15 @@ def test_models_meet_floors(spark, ship_folder):
     assert forest["accuracy"] >= 0.82
     trip = ships.model_round_trip(spark, ship_folder).first()
     assert trip["mismatches"] == 0 and trip["rows"] == tree["test_rows"]
+
+
+def test_waiting_files_are_ingested_together(spark, tmp_path):
+    """A backlog of files is one batch, so that all cores work on it."""
+    source = str(tmp_path / "landing")
+    reports = spark.range(6).selectExpr(  # positions made up for the test
+        "cast(id as string) unique_id", "'1450000000' acquisition_time", "'120.5' lng", "'26.5' lat", "'1' status", "'0' contain", "'a.csv' source_file")
+    reports.repartition(3).write.parquet(source)
+    stream = PositionStream(spark, str(tmp_path / "stream"))
+    query = stream.run(source, name_glob="*.parquet")
+    assert stream.positions().count() == 6
+    assert query.lastProgress["batchId"] == 0

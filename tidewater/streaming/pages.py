@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tidewater.operators import judgments as J
 from tidewater.sources.positions import committed_folders, path_exists
-from tidewater.streaming.source import load_stream
+from tidewater.streaming.source import FILES_AT_ONCE, load_stream
 
 PAGE_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("html", T.StringType())])
 
@@ -45,7 +45,7 @@ class CaseExtractionStream:
         self._write_once(rejected, self.quarantine_path, batch_id)
 
     def run(self, source: str, name_glob: str | None = None, fmt: str = "parquet",
-            max_files_per_trigger: int = 1, available_now: bool = True, processing_time: str = "10 seconds"):
+            max_files_per_trigger: int = FILES_AT_ONCE, available_now: bool = True, processing_time: str = "10 seconds"):
         """Start the stream over page files of ``fmt`` in ``source``; waits when ``available_now``."""
         reader = self.spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
         if name_glob:
