@@ -204,3 +204,23 @@ def test_approximate_clusters_label_every_point(spark, blobs):
     out = dp.approximate_clusters(points_frame(spark, blobs), percent=30)
     assert out.select("id").distinct().count() == len(blobs)
     assert out.filter(F.col("cluster").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("highest", [True, False])
+def test_most_denser_sites_are_found_in_strips(spark, monkeypatch, highest):
+    """Few sites may be left to the search through cells, which writes several rows for each of them."""
+    xy = np.array([(i % 60, i // 60) for i in range(3600)], float)  # a lattice has many equal distances
+    rho = np.random.default_rng(3).integers(0, 500, len(xy))
+    rows = [("g", i, float(x), float(y), int(r), i, i, int(rho.max())) for i, ((x, y), r) in enumerate(zip(xy, rho, strict=True))]
+    dens = spark.createDataFrame(rows, f"{dp.GROUP} string, sid long, x double, y double, rho_units long, min_id long, max_id long, max_rho_units long")
+    left, search = [], dp.nearest_denser_sites
+    monkeypatch.setattr(dp, "nearest_denser_sites", lambda d, s, h, n: left.append(n) or search(d, s, h, n))
+    job = DensityPeaks(dens.select(dp.GROUP, F.col("sid").alias("id"), "x", "y"), conventions=AUTO if highest else LOCAL)
+    monkeypatch.setattr(job, "density", lambda: dens)
+    found = {r.sid: (r.parent_sid, r.parent_id, r.delta) for r in job.parents().collect()}
+    assert len(found) == len(xy) and sum(left) < len(xy) / 4
+    for i in np.flatnonzero(rho < rho.max()):
+        d = np.where(rho > rho[i], np.sqrt(((xy - xy[i]) ** 2).sum(axis=1)), np.inf)
+        ties = np.flatnonzero(d == d.min())
+        parent = ties.max() if highest else ties.min()
+        assert found[i] == (parent, parent, d.min())

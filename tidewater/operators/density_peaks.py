@@ -12,9 +12,10 @@ own, all groups in the same jobs. The steps:
 3. Density uses a Gaussian kernel rounded to units of 1e-9 and summed as exact
    decimals, so ties are exact. The rounded kernel is zero beyond 4.63 dc, so
    a grid of that width loses nothing.
-4. The parent of a point is its nearest strictly denser point. The search
-   descends a hierarchy of cells that know their greatest density, and meets
-   only the sites of the cells left.
+4. The parent of a point is its nearest strictly denser point. Most are found
+   in one pass over narrow strips. For the others the search descends a
+   hierarchy of cells that know their greatest density, and meets only the
+   sites of the cells left.
 5. Scores ``gamma = delta / dmax * rho / max(rho)``, the first local peak of
    the ratio of successive gaps between the sorted distinct scores gives the cluster count k, the points holding the k highest scores
    are centres, and every other point inherits a label by pointer jumping up
@@ -44,6 +45,7 @@ from tidewater.operators.grid import (
 )
 from tidewater.operators.hulls import diameters
 from tidewater.operators.indexing import dense_index
+from tidewater.operators.strips import nearest_denser_in_strips
 from tidewater.session import cut_lineage
 
 GROUP = "grp"
@@ -285,6 +287,15 @@ class DensityPeaks:
         root_rows = roots.join(dm, on=GROUP).select(
             GROUP, "sid", F.lit(None).cast("long").alias("parent_sid"),
             F.lit(None).cast("long").alias("parent_id"), F.col("dmax").alias("delta"))
+        greatest = dens.agg(F.max("rho_units")).first()[0]
+        if greatest and greatest < 2**63:
+            near = cut_lineage(nearest_denser_in_strips(dens.select(
+                GROUP, "sid", F.col("max_id" if highest else "min_id").alias("id"), "x", "y", F.col("rho_units").cast("long").alias("rho"),
+            ), GROUP, highest, sum(gi.sites for gi in groups.values())))
+            root_rows = root_rows.unionByName(near.filter("settled").select(GROUP, "sid", "parent_sid", "parent_id", "delta"))
+            # The margin leaves the exact distance to the search that follows.
+            bounds = near.filter("not settled").select(GROUP, "sid", (F.col("delta") * (1 + 1e-9)).alias("_best"))
+            searching = cut_lineage(searching.join(bounds, [GROUP, "sid"]))
         if n_searching := searching.count():
             root_rows = root_rows.unionByName(nearest_denser_sites(dens, searching, highest, n_searching))
         self._parents = cut_lineage(root_rows)
@@ -427,6 +438,8 @@ def _closest(open_cells: DataFrame, meet: Callable[[DataFrame], DataFrame], dist
 def nearest_denser_sites(dens: DataFrame, pending: DataFrame, highest: bool, probes: int) -> DataFrame:
     """Per site of ``pending``: the nearest denser site of its group, at any distance.
 
+    ``pending`` may have a column ``_best``, a distance within which there is one.
+
     Descends a hierarchy of cells that know their greatest density and the
     bounding box of their sites. At each level a site keeps the cells that hold
     something denser and are no farther than the far corner of the best of them,
@@ -446,7 +459,8 @@ def nearest_denser_sites(dens: DataFrame, pending: DataFrame, highest: bool, pro
         GROUP, F.col("sid").alias("b_sid"), F.col("x").alias("b_x"), F.col("y").alias("b_y"), F.col("rho_units").cast(exact).alias("b_rho"),
         F.col("max_id" if highest else "min_id").alias("b_id"), cell("x").alias("_fx"), cell("y").alias("_fy")))
     searching = [GROUP, "a_sid", "a_x", "a_y", "a_rho", "_best"]
-    open_cells = pending.select(GROUP, "sid", "x", "y", F.col("rho_units").cast(exact), F.lit(math.inf)).toDF(*searching).withColumns(
+    bound = F.col("_best") if "_best" in pending.columns else F.lit(math.inf)
+    open_cells = pending.select(GROUP, "sid", "x", "y", F.col("rho_units").cast(exact), bound).toDF(*searching).withColumns(
         {"_cx": F.lit(0), "_cy": F.lit(0)})
     for shift in range(CELL_BITS - LEVEL_BITS, -1, -LEVEL_BITS):
         cells, _ = maybe_broadcast(placed.groupBy(
@@ -460,7 +474,7 @@ def nearest_denser_sites(dens: DataFrame, pending: DataFrame, highest: bool, pro
             return searched.select(*searching, "_cx", "_cy").join(cells, [GROUP, "_cx", "_cy"]).filter("_rho > a_rho").select(
                 *searching, F.col("_nx").alias("_cx"), F.col("_ny").alias("_cy"), "_n",
                 F.expr("hypot(greatest(_left - a_x, a_x - _right, 0), greatest(_low - a_y, a_y - _high, 0))").alias("_near"),
-                F.expr("hypot(greatest(a_x - _left, _right - a_x), greatest(a_y - _low, _high - a_y))").alias("_far"),
+                F.expr("least(_best, hypot(greatest(a_x - _left, _right - a_x), greatest(a_y - _low, _high - a_y)))").alias("_far"),
             ).filter("_near <= _best * (1 + 1e-9)")
 
         open_cells = cut_lineage(_closest(open_cells, meet_cells, "_far").select(*searching, "_cx", "_cy", "_n"))
