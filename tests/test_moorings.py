@@ -105,3 +105,12 @@ def test_an_unknown_format_fails_with_its_name(spark, tmp_path):
     store = PositionsTable(spark, str(tmp_path / "store"), "nosuchformat")
     with pytest.raises(Exception, match="nosuchformat"):
         store.upsert(spark.createDataFrame([(1.0,) * 6], ", ".join(f"{c} double" for c in NUMERIC)))
+
+
+@pytest.mark.parametrize("fmt", ["json", "csv"])
+def test_positions_as_text_are_stored_compressed(spark, tmp_path, fmt):
+    store = PositionsTable(spark, str(tmp_path / "store"), fmt)
+    store.upsert(spark.createDataFrame([(1.0,) * 6], ", ".join(f"{c} double" for c in NUMERIC)))
+    files = [f for _, _, names in os.walk(tmp_path) for f in names if f.startswith("part-")]
+    assert files and all(f.endswith(".gz") for f in files)
+    assert store.read().count() == 1

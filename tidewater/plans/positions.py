@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,8 +74,12 @@ def positions_store_round_trip(spark: SparkSession, folder: str, formats: tuple[
         store = PositionsTable(spark, new_output_path(spark, f"stores/{fmt}"), fmt, options)
         store.upsert(rows)
         store.upsert(rows)
-        back = cut_lineage(store.read())
-        out.append((store.fmt, written, back.count(), rows.join(back, rows.columns, "left_anti").count()))
+        # Both sides hold a key once, so one join by key counts everything.
+        kept = [F.col(f"kept.{c}") == F.col(f"back.{c}") for c in rows.columns]
+        both = rows.withColumn("_kept", F.lit(True)).alias("kept").join(
+            store.read().withColumn("_back", F.lit(True)).alias("back"), reduce(and_, kept[:len(KEY)]), "full")
+        read_back, equal = both.agg(F.count("_back"), F.count_if(reduce(and_, kept))).first()
+        out.append((store.fmt, written, read_back, written - equal))
     return spark.createDataFrame(out, "format string, written long, read_back long, mismatches long")
 
 

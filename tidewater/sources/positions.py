@@ -126,7 +126,9 @@ class PositionsTable:
         self.spark = spark
         self.path = path
         self.fmt = fmt.lower()
-        self.options = ({"header": "true"} if self.fmt == "csv" else {}) | (options or {})
+        # Positions as text take several times the room of other formats unless they are compressed.
+        text = {"csv": {"header": "true", "compression": "gzip"}, "json": {"compression": "gzip"}}
+        self.options = text.get(self.fmt, {}) | (options or {})
         self.log = os.path.join(path, "log") if path else None
 
     def load_name(self, load_id: str) -> str:
