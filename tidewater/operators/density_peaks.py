@@ -6,12 +6,12 @@ own, all groups in the same jobs. The steps:
 1. Points with identical coordinates are collapsed into weighted *sites*, so a
    berth reported a million times is one row with weight 1e6.
 2. ``dc``, the kernel width, is the m-th smallest non-zero pairwise distance,
-   m = floor(percent * n / 100). A grid join counts weighted pairs within a
-   growing radius until at least m are found, then a bucket histogram narrows
-   to the exact value. Nothing close to all pairs is ever built.
+   m = floor(percent * n / 100). Weighted pairs are counted within a
+   radius that holds at least m, then a bucket histogram narrows to the exact
+   value. Nothing close to all pairs is ever built.
 3. Density uses a Gaussian kernel rounded to units of 1e-9 and summed as exact
    decimals, so ties are exact. The rounded kernel is zero beyond 4.63 dc, so
-   a grid of that width loses nothing.
+   pairs within that distance are all that count.
 4. The parent of a point is its nearest strictly denser point. Most are found
    in one pass over narrow strips. For the others the search descends a
    hierarchy of cells that know their greatest density, and meets only the
@@ -37,12 +37,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.columns import euclid
-from tidewater.operators.grid import (
-    HALF_NEIGHBOURHOOD,
-    maybe_broadcast,
-    neighbour_join,
-    with_cell,
-)
+from tidewater.operators.close_pairs import close_pairs
+from tidewater.operators.grid import maybe_broadcast
 from tidewater.operators.hulls import diameters
 from tidewater.operators.indexing import dense_index
 from tidewater.operators.strips import nearest_denser_in_strips
@@ -234,18 +230,8 @@ class DensityPeaks:
             groups = self._ok_groups()
             sites = self._sites_of(groups)
             params = _group_table(self.spark, {g: {"dc": gi.dc} for g, gi in groups.items()}, "dc double")
-            s = sites.join(params, on=GROUP).withColumn("_width", F.col("dc") * KERNEL_REACH)
-            a = with_cell(s, "x", "y", "_width", "a_")
-            a = a.select(GROUP, *[F.col(c).alias("a_" + c) for c in
-                                  ["sid", "x", "y", "w", "min_id", "max_id", "dc", "_width"]], "a_cx", "a_cy")
-            b = with_cell(s, "x", "y", "_width", "b_")
-            b = b.select(GROUP, *[F.col(c).alias("b_" + c) for c in ["sid", "x", "y", "w", "min_id", "max_id"]],
-                         "b_cx", "b_cy")
-            pairs = neighbour_join(a, b, GROUP, ("a_cx", "a_cy"), ("b_cx", "b_cy"), "b_sid", HALF_NEIGHBOURHOOD)
-            pairs = pairs.filter(~F.col("_same_cell") | (F.col("a_sid") < F.col("b_sid")))
-            pairs = pairs.withColumn("d", euclid(F.col("a_x"), F.col("a_y"), F.col("b_x"), F.col("b_y")))
-            pairs = pairs.filter(F.col("d") <= F.col("a__width"))
-            ratio = F.col("d") / F.col("a_dc")
+            pairs = close_pairs(sites, GROUP, {g: gi.dc * KERNEL_REACH for g, gi in groups.items()}).join(params, on=GROUP)
+            ratio = F.col("d") / F.col("dc")
             k = F.floor(F.exp(-(ratio * ratio)) * KERNEL_UNITS + 0.5).cast("long")
             # Each pair adds to both its sites and goes straight into the sums; pairs are never written. A sum is kept
             # in two longs, as decimals would leave the generated code.
@@ -289,13 +275,14 @@ class DensityPeaks:
             F.lit(None).cast("long").alias("parent_id"), F.col("dmax").alias("delta"))
         greatest = dens.agg(F.max("rho_units")).first()[0]
         if greatest and greatest < 2**63:
+            tops = dens.groupBy(GROUP).agg(F.max("max_rho_units").alias("max_rho_units"))
             near = cut_lineage(nearest_denser_in_strips(dens.select(
                 GROUP, "sid", F.col("max_id" if highest else "min_id").alias("id"), "x", "y", F.col("rho_units").cast("long").alias("rho"),
             ), GROUP, highest, sum(gi.sites for gi in groups.values())))
             root_rows = root_rows.unionByName(near.filter("settled").select(GROUP, "sid", "parent_sid", "parent_id", "delta"))
             # The margin leaves the exact distance to the search that follows.
-            bounds = near.filter("not settled").select(GROUP, "sid", (F.col("delta") * (1 + 1e-9)).alias("_best"))
-            searching = cut_lineage(searching.join(bounds, [GROUP, "sid"]))
+            searching = cut_lineage(near.filter("not settled").join(F.broadcast(tops), GROUP).filter("rho < max_rho_units").select(
+                GROUP, "sid", "x", "y", F.col("rho").alias("rho_units"), (F.col("delta") * (1 + 1e-9)).alias("_best")))
         if n_searching := searching.count():
             root_rows = root_rows.unionByName(nearest_denser_sites(dens, searching, highest, n_searching))
         self._parents = cut_lineage(root_rows)
@@ -455,7 +442,9 @@ def nearest_denser_sites(dens: DataFrame, pending: DataFrame, highest: bool, pro
     # Densities are compared very often, and longs much faster than decimals.
     greatest = dens.agg(F.max("rho_units")).first()[0]
     exact = "long" if greatest < 2**63 else RHO_TYPE
-    placed = cut_lineage(dens.join(box, GROUP).select(
+    # No search ends at a site of the least density. Often most sites have it, as they lie alone.
+    least = pending.groupBy(GROUP).agg(F.min("rho_units").alias("_least"))
+    placed = cut_lineage(dens.join(F.broadcast(box), GROUP).join(F.broadcast(least), GROUP).filter("rho_units > _least").select(
         GROUP, F.col("sid").alias("b_sid"), F.col("x").alias("b_x"), F.col("y").alias("b_y"), F.col("rho_units").cast(exact).alias("b_rho"),
         F.col("max_id" if highest else "min_id").alias("b_id"), cell("x").alias("_fx"), cell("y").alias("_fy")))
     searching = [GROUP, "a_sid", "a_x", "a_y", "a_rho", "_best"]
@@ -491,25 +480,7 @@ def nearest_denser_sites(dens: DataFrame, pending: DataFrame, highest: bool, pro
         pick("b_sid", "b_id").alias("parent_sid"), extreme("b_id").alias("parent_id"), F.min("d").alias("delta"))
 
 
-def _weighted_pairs_within(sites: DataFrame, width: DataFrame) -> DataFrame:
-    """Unordered pairs of distinct sites within their group's ``_width``: grp, d, wt."""
-    s = sites.join(width, on=GROUP)
-    a = with_cell(s, "x", "y", "_width", "a_cell_").select(
-        GROUP, F.col("sid").alias("a_sid"), F.col("x").alias("a_x"), F.col("y").alias("a_y"),
-        F.col("w").alias("a_w"), F.col("_width").alias("a_width"), "a_cell_cx", "a_cell_cy")
-    b = with_cell(s, "x", "y", "_width", "b_cell_").select(
-        GROUP, F.col("sid").alias("b_sid"), F.col("x").alias("b_x"), F.col("y").alias("b_y"),
-        F.col("w").alias("b_w"), "b_cell_cx", "b_cell_cy")
-    j = neighbour_join(a, b, GROUP, ("a_cell_cx", "a_cell_cy"), ("b_cell_cx", "b_cell_cy"), "b_sid",
-                       HALF_NEIGHBOURHOOD)
-    j = j.filter(~F.col("_same_cell") | (F.col("a_sid") < F.col("b_sid")))
-    j = j.withColumn("d", euclid(F.col("a_x"), F.col("a_y"), F.col("b_x"), F.col("b_y")))
-    return j.filter(F.col("d") <= F.col("a_width")).select(
-        GROUP, "d", (F.col("a_w") * F.col("b_w")).cast("double").alias("wt"))
-
-
 RADIUS_LEVELS = 48
-RADIUS_STEP = 7  # divides the number of levels, counted from 0
 
 
 def search_radius(sites: DataFrame, info: dict[str, GroupInfo], targets: dict[str, int]) -> dict[str, float]:
@@ -517,44 +488,37 @@ def search_radius(sites: DataFrame, info: dict[str, GroupInfo], targets: dict[st
 
     Two points in one square cell of width r/sqrt(2) are within r of each
     other, so counting points per cell gives a lower bound on the pairs within
-    r. The bound is computed for a ladder of radii (span * 2^-46 up to
-    4 * span), first for every seventh and then for those below the one that
-    reaches the target, as each radius copies all sites once. The smallest
-    radius whose bound reaches the target is returned (4 * span, which holds
-    every pair, when none does).
+    r. Among a ladder of radii (span * 2^-46 up to 2 * span) the smallest whose
+    bound reaches the target is found by halving the ladder, as each radius
+    deals out all sites once. It is returned (4 * span, which holds every pair,
+    when none reaches it).
     Coincident points are not counted, since only non-zero distances rank.
     """
     spans = {g: max(info[g].maxx - info[g].minx, info[g].maxy - info[g].miny, 1e-300) for g in targets}
     top = RADIUS_LEVELS - 2
-    coarse = reached_levels(sites, info, targets, spans, {g: range(RADIUS_STEP - 1, RADIUS_LEVELS + 1, RADIUS_STEP) for g in targets})
-    fine = reached_levels(sites, info, targets, spans, {g: range(lv - RADIUS_STEP + 1, lv) for g, lv in coarse.items()})
-    return {g: spans[g] * 2.0 ** ((coarse | fine).get(g, RADIUS_LEVELS) - top) for g in targets}
+    low, high = dict.fromkeys(targets, 0), dict.fromkeys(targets, RADIUS_LEVELS)
+    while levels := {g: (low[g] + high[g]) // 2 for g in targets if low[g] < high[g]}:
+        reached = groups_reached(sites, info, targets, spans, levels)
+        for g, lv in levels.items():
+            if g in reached:
+                high[g] = lv
+            else:
+                low[g] = lv + 1
+    return {g: spans[g] * 2.0 ** (high[g] - top) for g in targets}
 
 
-def reached_levels(sites: DataFrame, info: dict[str, GroupInfo], targets: dict[str, int], spans: dict[str, float],
-                   levels: dict[str, range]) -> dict[str, int]:
-    """The lowest of each group's ``levels`` at which its cells hold ``targets[g]`` non-zero pairs, for groups that have one."""
-    if not levels:
-        return {}
+def groups_reached(sites: DataFrame, info: dict[str, GroupInfo], targets: dict[str, int], spans: dict[str, float],
+                   levels: dict[str, int]) -> set[str]:
+    """The groups whose cells of their level hold ``targets[g]`` non-zero pairs."""
     # Cells are counted from the group's corner, or far-away coordinates would overflow their numbers.
     params = _group_table(sites.sparkSession, {
-        g: {"_span": spans[g], "_minx": info[g].minx, "_miny": info[g].miny, "_levels": list(lv)} for g, lv in levels.items()},
-        "_span double, _minx double, _miny double, _levels array<int>")
-    s = sites.join(params, on=GROUP).select(
-        GROUP, (F.col("x") - F.col("_minx")).alias("x"), (F.col("y") - F.col("_miny")).alias("y"), "w", "_span",
-        F.explode("_levels").alias("lv"))
-    cell = F.col("_span") * F.pow(F.lit(2.0), (F.col("lv") - (RADIUS_LEVELS - 2)).cast("double")) / math.sqrt(2.0)
-    per_cell = s.groupBy(GROUP, "lv", F.floor(F.col("x") / cell).alias("cx"), F.floor(F.col("y") / cell).alias("cy")) \
-        .agg(F.sum("w").cast("double").alias("cw"))
-    bounds = per_cell.groupBy(GROUP, "lv").agg(F.sum(F.col("cw") * (F.col("cw") - 1) / 2).alias("pairs"))
-    coincident = sites.groupBy(GROUP).agg(
-        F.sum(F.col("w").cast("double") * (F.col("w") - 1) / 2).alias("zero_pairs"))
-    best: dict[str, int] = {}
-    for r in bounds.join(F.broadcast(coincident), on=GROUP).collect():  # groups x levels rows
-        g = r[GROUP]
-        if r["pairs"] - r["zero_pairs"] >= targets[g]:
-            best[g] = min(best.get(g, r["lv"]), r["lv"])
-    return best
+        g: {"_cell": spans[g] * 2.0 ** (lv - (RADIUS_LEVELS - 2)) / math.sqrt(2.0), "_minx": info[g].minx, "_miny": info[g].miny}
+        for g, lv in levels.items()}, "_cell double, _minx double, _miny double")
+    per_cell = sites.join(params, on=GROUP).groupBy(
+        GROUP, F.floor((F.col("x") - F.col("_minx")) / F.col("_cell")).alias("cx"), F.floor((F.col("y") - F.col("_miny")) / F.col("_cell")).alias("cy"),
+    ).agg(F.sum("w").cast("double").alias("cw"))
+    bounds = per_cell.groupBy(GROUP).agg(F.sum(F.col("cw") * (F.col("cw") - 1) / 2).alias("pairs"))
+    return {g for g, pairs in bounds.collect() if pairs - (info[g].sum_w2 - info[g].n) / 2 >= targets[g]}  # one row per group
 
 
 def order_statistic(sites: DataFrame, info: dict[str, GroupInfo], targets: dict[str, int],
@@ -565,8 +529,7 @@ def order_statistic(sites: DataFrame, info: dict[str, GroupInfo], targets: dict[
     """
     spark = sites.sparkSession
     settled = search_radius(sites, info, targets)
-    width = _group_table(spark, {g: {"_width": r} for g, r in settled.items()}, "_width double")
-    cand = cut_lineage(_weighted_pairs_within(sites, width))
+    cand = cut_lineage(close_pairs(sites, GROUP, settled).select(GROUP, "d", (F.col("a_w") * F.col("b_w")).cast("double").alias("wt")))
     state = {g: {"lo": 0.0, "hi": settled[g], "base": 0.0} for g in settled}
     result: dict[str, float] = {}
     while state:
