@@ -23,3 +23,11 @@ def test_ids_and_counts_equal_the_library(name):
         ids = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, repr(text)
         assert counter.count(text) == len(ids), repr(text)
+
+
+def test_new_words_of_a_text_go_to_the_library_together():
+    encoder, asked = ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), []
+    library = encoder._library
+    encoder._library = lambda text: asked.append(text) or library(text)
+    encoder.encode("Some words, a stop. And others")
+    assert len(asked) == 1
