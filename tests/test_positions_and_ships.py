@@ -135,3 +135,11 @@ def test_waiting_files_are_ingested_together(spark, tmp_path):
     query = stream.run(source, name_glob="*.parquet")
     assert stream.positions().count() == 6
     assert query.lastProgress["batchId"] == 0
+
+
+def test_examples_of_one_full_task_are_dealt_evenly(spark):
+    examples = spark.range(1000).coalesce(1)
+    dealt = S.spread(examples, rows=300)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 300
+    assert S.spread(examples, rows=1000).rdd.getNumPartitions() == 1

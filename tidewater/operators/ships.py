@@ -11,6 +11,8 @@ partitioning, and re-running gives the same sets.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -32,6 +34,7 @@ SPLIT_SEED = 1567
 TEST_SHARE = 0.2
 HASH_BUCKETS = 1_000_000
 MAX_CATEGORIES = 2
+TASK_ROWS = 100_000  # examples that a task of a training holds
 PERCEPTRON_LAYERS = [5, 5, 10, 3]
 
 
@@ -74,6 +77,15 @@ def split(examples: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataF
     return s.filter(F.col("set") == "train"), s.filter(F.col("set") == "test")
 
 
+def spread(examples: DataFrame, rows: int = TASK_ROWS) -> DataFrame:
+    """``examples`` dealt evenly over all cores, with at most about ``rows`` in a task; those of one task stay as they are.
+
+    Every iteration of a training waits for its longest task, and a large file of few row groups fills few tasks.
+    """
+    tasks = math.ceil(examples.count() / rows)
+    return examples if tasks <= 1 else examples.repartition(max(tasks, examples.sparkSession.sparkContext.defaultParallelism))
+
+
 def fold_column(k: int = 5, seed: int = SPLIT_SEED) -> Column:
     """Fold number 0..k-1 of a row, a hash of its values like the split."""
     cols = [F.col(c) for c in ["vessel_code", "vessel_name", *FEATURES, "home_port", "shiptype"]]

@@ -31,7 +31,7 @@ def _usable(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, folder: str):
-    train, test = S.split(_usable(spark, folder))
+    train, test = S.split(S.spread(_usable(spark, folder)))
     return train.cache(), test.cache()
 
 
